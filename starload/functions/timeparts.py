@@ -38,4 +38,4 @@ def file_date(source_file: Column | str) -> Column:
     """The ``YYYY-MM-DD`` date at the start of the last path segment, or null."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
     text = F.regexp_extract(c, r"(?:^|/)(\d{4}-\d{2}-\d{2})[^/]*$", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
