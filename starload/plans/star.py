@@ -38,21 +38,24 @@ def plays(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog dimensions
 
-def songs_with_rejects(song_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def songs_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
+                       order: tuple[str, ...] = FILE_ORDER,
+                       keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(songs, rejected): the first record per cleaned song_id, split by the length limits.
 
     Keeping the first row per raw id and then the first per cleaned id is the same as keeping
     the first row per cleaned id, so one shuffle suffices. A chosen row that is too long is
-    rejected whole; no later record replaces it.
+    rejected whole; no later record replaces it. ``within`` adds partition columns (one
+    delivered file, say) and ``keep`` carries extra columns to the output.
     """
     rows = (song_feed.where(F.col("song_id").isNotNull())
-            .select(*FILE_ORDER, clean("song_id").alias("song_id"), "title", "artist_id",
-                    "year", "duration")
+            .select(*dict.fromkeys([*within, *order, *keep]), clean("song_id").alias("song_id"),
+                    "title", "artist_id", "year", "duration")
             .where(F.col("song_id").isNotNull()))
-    first = dedup_first(rows, ["song_id"], FILE_ORDER)
+    first = dedup_first(rows, [*within, "song_id"], order)
     cleaned = first.select("song_id", clean("title").alias("title"),
                            clean("artist_id").alias("artist_id"), "year",
-                           nan_to_null("duration").alias("duration"))
+                           nan_to_null("duration").alias("duration"), *keep)
     over = over_limit(SONGS.max_lengths)
     return cleaned.where(~over), cleaned.where(over)
 
@@ -61,18 +64,21 @@ def dim_songs(song_feed: DataFrame) -> DataFrame:
     return songs_with_rejects(song_feed)[0]
 
 
-def artists_with_rejects(song_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def artists_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
+                         order: tuple[str, ...] = FILE_ORDER,
+                         keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(artists, rejected): the first record per cleaned artist_id, split by length limits."""
     rows = (song_feed.where(F.col("artist_id").isNotNull())
-            .select(*FILE_ORDER, clean("artist_id").alias("artist_id"), "artist_name",
+            .select(*dict.fromkeys([*within, *order, *keep]),
+                    clean("artist_id").alias("artist_id"), "artist_name",
                     "artist_location", "artist_latitude", "artist_longitude")
             .where(F.col("artist_id").isNotNull()))
-    first = dedup_first(rows, ["artist_id"], FILE_ORDER)
+    first = dedup_first(rows, [*within, "artist_id"], order)
     cleaned = first.select(
         "artist_id", clean("artist_name").alias("name"),
         clean("artist_location").alias("location"),
         nan_to_null("artist_latitude").alias("latitude"),
-        nan_to_null("artist_longitude").alias("longitude"))
+        nan_to_null("artist_longitude").alias("longitude"), *keep)
     over = over_limit(ARTISTS.max_lengths)
     return cleaned.where(~over), cleaned.where(over)
 

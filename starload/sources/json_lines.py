@@ -43,8 +43,8 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | line.rlike(r"^\s*$")
 
 
-def _field_ok(v: Column, name: str, kind: str) -> Column:
-    t = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _field_ok(t: Column, kind: str, value: Column) -> Column:
+    """Is a field of JSON type ``t`` (from ``schema_of_variant``) acceptable for ``kind``?"""
     absent = t.isNull() | (t == "VOID") | (t == "NULL")
     is_int = t == "BIGINT"
     if kind == "string":
@@ -55,33 +55,46 @@ def _field_ok(v: Column, name: str, kind: str) -> Column:
         ok = is_int | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
     else:
         lo, hi = _INT_RANGE[kind]
-        n = F.try_variant_get(v, f"$.{name}", "bigint")
-        ok = is_int & n.between(lo, hi)
+        ok = is_int & F.try_variant_get(value, "$", "bigint").between(lo, hi)
     return absent | ok
 
 
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Non-blank lines of ``feed`` with a ``valid`` flag and the typed fields.
 
+    The line is parsed once and its object cast once to a struct of VARIANT fields; each
+    field's JSON type is then checked on that struct. The result is written once to the
+    checkpoint folder before it is returned: otherwise the optimizer would push later filters
+    (on ``valid`` or on a field) below the parse and inline the parse into each of them. The
+    checkpoint is reliable storage, so lost executors only re-read it.
+
     Output columns: source_file, line_no, feed, line, valid, then the feed's fields (null
     when the line is invalid).
     """
     fields, schema = FEEDS[feed]
+    names = list(fields)
+    as_struct = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
+    base = ["source_file", "line_no", "feed", "line"]
     rows = lines.where((F.col("feed") == feed) & ~is_blank(F.col("line")))
-    v = F.col("_v")
-    parsed = rows.withColumn("_v", F.try_parse_json("line"))
-    single_object = (F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    parsed = rows.select(*base, F.try_parse_json("line").alias("_v"))
+    single_object = (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
                      & F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("line"),
                                                                F.lit("]"))) == 1, F.lit(False)))
-    valid = single_object
-    for name, kind in fields.items():
-        valid = valid & _field_ok(v, name, kind)
-    typed = [F.when(F.col("valid"), F.try_variant_get(v, f"$.{name}", _SPARK_TYPE[kind]))
-             .cast(schema[name].dataType).alias(name) for name, kind in fields.items()]
-    out = parsed.withColumn("valid", valid)
+    fielded = parsed.select(*base, single_object.alias("_obj"),
+                            F.try_variant_get("_v", "$", as_struct).alias("_s"))
+    typed = fielded.select(
+        *base, "_obj", *[F.col(f"_s.`{n}`").alias(f"_f{i}") for i, n in enumerate(names)],
+        *[F.schema_of_variant(F.col(f"_s.`{n}`")).alias(f"_t{i}") for i, n in enumerate(names)])
+    valid = F.col("_obj")
+    for i, n in enumerate(names):
+        valid = valid & _field_ok(F.col(f"_t{i}"), fields[n], F.col(f"_f{i}"))
+    checked = typed.select(*base, valid.alias("valid"),
+                           *[F.col(f"_f{i}") for i in range(len(names))])
+    values = {n: F.when(F.col("valid"), F.try_variant_get(F.col(f"_f{i}"), "$",
+                                                          _SPARK_TYPE[fields[n]]))
+              .cast(schema[n].dataType).alias(n) for i, n in enumerate(names)}
     ordered = [f.name for f in schema.fields if f.name in fields]
-    return (out.select("source_file", "line_no", "feed", "line", "valid", *typed)
-            .select("source_file", "line_no", "feed", "line", "valid", *ordered))
+    return checked.select(*base, "valid", *[values[n] for n in ordered]).checkpoint(eager=True)
 
 
 def scan_feed(lines: DataFrame, feed: str) -> DataFrame:
