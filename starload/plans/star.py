@@ -121,7 +121,8 @@ def valid_user_plays(log: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull()))
 
 
-def dim_users(log: DataFrame, level_policy: str = "first") -> DataFrame:
+def dim_users(log: DataFrame, level_policy: str = "first",
+              order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
     """One row per valid listener.
 
     Names, gender and (policy ``first``) level come from the first play. Under
@@ -133,7 +134,7 @@ def dim_users(log: DataFrame, level_policy: str = "first") -> DataFrame:
         raise ValueError(f"level_policy must be one of {LEVEL_POLICIES}")
     p = valid_user_plays(log)
     aggs = [F.min_by(F.struct("firstName", "lastName", "gender", "level"),
-                     F.struct(*FILE_ORDER)).alias("f")]
+                     F.struct(*order)).alias("f")]
     if level_policy == "last_batch":
         aggs.append(F.max_by("level", F.struct("source_file", -F.col("line_no"))).alias("lb"))
     per_user = p.groupBy("user_id").agg(*aggs)

@@ -133,3 +133,10 @@ TIME = TableSpec(
 )
 
 STAR_TABLES = {spec.name: spec for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)}
+
+# One row per loaded feed delivery, written in the same commit as the rows it loaded.
+DELIVERIES = TableSpec(
+    "deliveries",
+    _fields(("arrival_id", T.LongType()), ("source_file", S), ("arrived_at", T.TimestampType())),
+    ("arrival_id",),
+)

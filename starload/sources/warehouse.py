@@ -123,8 +123,11 @@ class TableStore:
     def _data_path(self, table: str, commit_id: str) -> str:
         return f"{self.root}/{table}/c={commit_id}"
 
-    def stage(self, table: str, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` as a new, not yet visible version part; returns (commit id, rows)."""
+    def stage(self, table: str, df: DataFrame, count: bool = True) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version part; returns (commit id, rows).
+
+        With ``count=False`` the row count is not read back and -1 is returned.
+        """
         if table not in self._schemas:
             self._schemas[table] = df.schema
         schema = self._schemas[table]
@@ -132,7 +135,7 @@ class TableStore:
         path = self._data_path(table, cid)
         (df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
          .write.mode("errorifexists").parquet(path))
-        n = self.spark.read.schema(schema).parquet(path).count()
+        n = self.spark.read.schema(schema).parquet(path).count() if count else -1
         return cid, n
 
     def create(self, tables: Iterable[str]) -> None:
