@@ -19,7 +19,9 @@ from ..operators.ordered import previous_value
 from . import star
 from .star import DIM_ARTISTS_CTE, DIM_SONGS_CTE, DIM_TIME_CTE, FACT_STRICT_CTE
 
-TOP_ORDER = (F.desc("n_played"), F.asc_nulls_last("name"), F.asc_nulls_last("title"))
+def top_order() -> list[Column]:
+    """Most played first; ties by name then title, binary order, nulls last."""
+    return [F.desc("n_played"), F.asc_nulls_last("name"), F.asc_nulls_last("title")]
 
 
 def year_range_ms(year: int) -> tuple[int, int]:
@@ -45,7 +47,7 @@ def count_plays(matched: DataFrame) -> DataFrame:
 
 def top_songs(matched: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played (name, title); ties by name then title, nulls last."""
-    return count_plays(matched).orderBy(*TOP_ORDER).limit(k)
+    return count_plays(matched).orderBy(*top_order()).limit(k)
 
 
 def top_songs_of_year(log: DataFrame, songs: DataFrame, artists: DataFrame,
@@ -58,7 +60,7 @@ def top_songs_by_year(matched: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` (name, title) of every year, ranked 1..k without gaps."""
     counts = (matched.withColumn("year", F.year("start_time"))
               .groupBy("year", "name", "title").agg(F.count(F.lit(1)).alias("n_played")))
-    w = Window.partitionBy("year").orderBy(*TOP_ORDER)
+    w = Window.partitionBy("year").orderBy(*top_order())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("year", F.col("rank").cast("int"), "name", "title", "n_played")
 

@@ -60,7 +60,10 @@ def approx_session_length_quantiles(log: DataFrame) -> DataFrame:
         ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("minutes"),
         F.max_by("level", F.struct("ts", "source_file", "line_no")).alias("level"))
     played = sessions.where(F.col("n_plays") > 0)
-    q = lambda c, p: F.percentile_approx(c, p, QUANTILE_ACCURACY).cast("double")
+
+    def q(c: str, p: float):
+        return F.percentile_approx(c, p, QUANTILE_ACCURACY).cast("double")
+
     return played.groupBy("level").agg(
         F.count(F.lit(1)).alias("n_sessions"),
         q("n_plays", 0.5).alias("p50_plays"), q("n_plays", 0.9).alias("p90_plays"),

@@ -199,7 +199,10 @@ def user_sync_report(known_users: DataFrame, batch_users: DataFrame) -> DataFram
         F.col("last_name").alias("s_last"), F.col("gender").alias("s_gender"),
         F.col("level").alias("stored_level"), F.lit(True).alias("_stored"))
     j = batch_users.join(stored, "user_id", "left")
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
+
+    def same(a: str, b: str):
+        return F.col(a).eqNullSafe(F.col(b))
+
     status = (F.when(F.col("_stored").isNull(), "new")
               .when(~same("level", "stored_level"), "level_changed")
               .when(~(same("first_name", "s_first") & same("last_name", "s_last")
