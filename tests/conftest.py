@@ -19,6 +19,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="starload-test-")
     builder = (SparkSession.builder.master("local[4]")
                .appName("starload-tests")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
@@ -48,3 +49,16 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture()
+def scratch_dir(tmp_path):
+    return str(tmp_path)
