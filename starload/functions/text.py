@@ -33,7 +33,9 @@ def sanitize(col: Column | str) -> Column:
     out = F.regexp_replace(out, BARE_AMP_RE, "&amp;")
     out = F.replace(F.replace(out, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
     out = F.regexp_replace(out, SAFE_TAG_RE, "<$1$2>")
-    return F.when(c.rlike("[&<>]"), out).otherwise(c)
+    # Plain substring tests are far cheaper than a regular expression and skip the four
+    # steps for the vast majority of values, which hold no markup at all.
+    return F.when(c.contains("&") | c.contains("<") | c.contains(">"), out).otherwise(c)
 
 
 def empty_to_null(col: Column | str) -> Column:

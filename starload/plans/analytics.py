@@ -226,6 +226,24 @@ def session_summary(log: DataFrame) -> DataFrame:
                 "n_songs"))
 
 
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """Listener cohorts by the ISO week (Monday) of their first valid play, and how many of
+    each cohort play again 0, 1, 2, ... weeks later.
+
+    Per-listener weeks are deduplicated first (one row per listener and week, combined
+    map-side), so a listener with a third of all plays adds only one row per week.
+    """
+    weeks = (star.valid_user_plays(log).where(F.col("ts").isNotNull())
+             .select("user_id",
+                     F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts"))).alias("week"))
+             .distinct())
+    cohort = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    return (weeks.join(cohort, "user_id")
+            .select("cohort_week",
+                    (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("week_offset"))
+            .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("n_users")))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _feeds(spark, data_dir):
@@ -300,6 +318,10 @@ def user_level_changes_job(spark, data_dir: str) -> DataFrame:
     return user_level_changes(_feeds(spark, data_dir).listen_log)
 
 
+def weekly_retention_job(spark, data_dir: str) -> DataFrame:
+    return weekly_retention(_feeds(spark, data_dir).listen_log)
+
+
 def session_summary_job(spark, data_dir: str) -> DataFrame:
     return session_summary(_feeds(spark, data_dir).listen_log)
 
@@ -421,3 +443,11 @@ SELECT sessionId AS session_id,
        count(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
                       THEN (song, artist) END) AS n_songs
 FROM d GROUP BY sessionId"""
+
+WEEKLY_RETENTION_SQL = f"""WITH {star.VALID_PLAYS_CTE},
+w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+      FROM valid_plays WHERE ts IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
+       count(*) AS n_users
+FROM w JOIN c USING (user_id) GROUP BY ALL"""

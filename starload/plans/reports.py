@@ -258,6 +258,39 @@ def late_catalog_songs(song_feed: DataFrame, log: DataFrame, file_arrivals: Data
             .select("song_id", "song_arrival", "play_arrival", "n_early_plays"))
 
 
+def rejected_rows_report(song_feed: DataFrame) -> DataFrame:
+    """Catalog rows rejected by the length limits: one row per (table, key, column) over."""
+    parts = []
+    for table, (_, rejected), key, limits in (
+            ("songs", star.songs_with_rejects(song_feed), "song_id", SONGS.max_lengths),
+            ("artists", star.artists_with_rejects(song_feed), "artist_id",
+             ARTISTS.max_lengths)):
+        for col, limit in limits.items():
+            parts.append(rejected.where(F.char_length(col) > limit).select(
+                F.lit(table).alias("table_name"), F.col(key).alias("key_value"),
+                F.lit(col).alias("column_name"), F.char_length(col).alias("value_length"),
+                F.lit(limit).alias("max_allowed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def delivery_lag_report(log: DataFrame, file_arrivals: DataFrame) -> DataFrame:
+    """Log rows per whole day between the event and the first delivery of its file.
+
+    The tail of this distribution is how far back an incremental load must accept rows.
+    """
+    first = file_arrivals.groupBy("source_file").agg(F.min("arrived_at").alias("first_at"))
+    rows = (log.where(F.col("ts").isNotNull()).select("source_file", "ts", "page")
+            .join(first, "source_file"))
+    lag_ms = F.unix_millis("first_at") - F.col("ts")
+    lagged = rows.select(F.floor(lag_ms / F.lit(86_400_000)).cast("int").alias("lag_days"),
+                         (F.col("page") == "NextSong").alias("is_play"))
+    return lagged.groupBy("lag_days").agg(F.count(F.lit(1)).alias("n_rows"),
+                                          F.count(F.when(F.col("is_play"), 1)).alias("n_plays"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def _feeds(spark, data_dir):
@@ -333,6 +366,15 @@ def play_length_mismatch_job(spark, data_dir: str) -> DataFrame:
     return play_length_mismatch(f.listen_log, star.catalog_lookup(f.songs, f.artists))
 
 
+def rejected_rows_report_job(spark, data_dir: str) -> DataFrame:
+    return rejected_rows_report(_feeds(spark, data_dir).song_feed)
+
+
+def delivery_lag_report_job(spark, data_dir: str) -> DataFrame:
+    f = _feeds(spark, data_dir)
+    return delivery_lag_report(f.listen_log, f.file_arrivals)
+
+
 def late_catalog_songs_job(spark, data_dir: str) -> DataFrame:
     f = _feeds(spark, data_dir)
     return late_catalog_songs(f.song_feed, f.listen_log, f.file_arrivals,
@@ -472,3 +514,24 @@ SELECT song, artist, length, any_value(n_plays) AS n_plays,
        arg_min(duration, (abs(duration - length), duration)) AS closest_duration,
        length - arg_min(duration, (abs(duration - length), duration)) AS diff
 FROM j GROUP BY song, artist, length HAVING NOT bool_or(duration = length)"""
+
+REJECTED_ROWS_REPORT_SQL = f"""WITH {DIM_SONGS_CTE},{DIM_ARTISTS_CTE}
+SELECT 'songs' AS table_name, song_id AS key_value, 'song_id' AS column_name,
+       CAST(length(song_id) AS INTEGER) AS value_length, 64 AS max_allowed
+FROM songs_c WHERE length(song_id) > 64
+UNION ALL SELECT 'songs', song_id, 'title', CAST(length(title) AS INTEGER), 256
+FROM songs_c WHERE length(title) > 256
+UNION ALL SELECT 'songs', song_id, 'artist_id', CAST(length(artist_id) AS INTEGER), 64
+FROM songs_c WHERE length(artist_id) > 64
+UNION ALL SELECT 'artists', artist_id, 'artist_id', CAST(length(artist_id) AS INTEGER), 64
+FROM artists_c WHERE length(artist_id) > 64
+UNION ALL SELECT 'artists', artist_id, 'name', CAST(length(name) AS INTEGER), 256
+FROM artists_c WHERE length(name) > 256
+UNION ALL SELECT 'artists', artist_id, 'location', CAST(length(location) AS INTEGER), 256
+FROM artists_c WHERE length(location) > 256"""
+
+DELIVERY_LAG_REPORT_SQL = """
+WITH f AS (SELECT source_file, min(arrived_at) AS first_at FROM file_arrivals GROUP BY 1)
+SELECT CAST(floor((epoch_ms(f.first_at) - l.ts) / 86400000) AS INTEGER) AS lag_days,
+       count(*) AS n_rows, count(*) FILTER (WHERE l.page = 'NextSong') AS n_plays
+FROM listen_log l JOIN f USING (source_file) WHERE l.ts IS NOT NULL GROUP BY 1"""
