@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import clean, nan_to_null, sanitize
+from ..functions.text import clean, clean_sql, nan_to_null, sanitize, sanitize_sql
 from ..operators.dedup import dedup_first
 from ..operators.writes import key_checks, new_keys, upsert_columns
 from ..schemas import FILE_ORDER, SONGS, STAR_TABLES, USERS
@@ -347,3 +347,48 @@ UNION ALL SELECT 'artists', (SELECT count(*) FROM dim_artists)
 UNION ALL SELECT 'time', (SELECT count(*) FROM dim_time)
 UNION ALL SELECT 'users', (SELECT count(DISTINCT user_id) FROM vp3)
 UNION ALL SELECT 'songplays', (SELECT count(*) FROM fact_songplays)"""
+
+LOAD_SONG_FEED_SQL = f"""WITH {star.DIM_SONGS_CTE},{star.DIM_ARTISTS_CTE}
+SELECT 'songs' AS table_name, count(*) AS n_inserted, count(*) AS n_rows FROM dim_songs
+UNION ALL SELECT 'artists', count(*), count(*) FROM dim_artists"""
+
+LOAD_LOG_FEED_SQL = f"""WITH {star.FACT_STRICT_CTE},{star.DIM_TIME_CTE},
+{star.VALID_PLAYS_CTE},{star._dim_users_cte('first')}
+SELECT 'time' AS table_name, count(*) AS n_inserted, count(*) AS n_rows FROM dim_time
+UNION ALL SELECT 'users', count(*), count(*) FROM dim_users
+UNION ALL SELECT 'songplays', count(*), count(*) FROM fact_songplays"""
+
+_SONG_LINES_SQL = f"""
+batch AS ({json_lines.SCAN_SONG_FEED_SQL})"""
+
+MERGE_CATALOG_BATCH_SQL = f"""WITH {star.DIM_SONGS_CTE},{_SONG_LINES_SQL},
+f1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
+                      ORDER BY source_file, line_no) AS rn FROM batch WHERE song_id IS NOT NULL)
+       WHERE rn = 1),
+c AS (SELECT source_file, line_no, {clean_sql('song_id')} AS song_id, {clean_sql('title')} AS title,
+             {clean_sql('artist_id')} AS artist_id, year,
+             CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration FROM f1),
+f2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
+                      ORDER BY source_file, line_no) AS rn FROM c WHERE song_id IS NOT NULL)
+       WHERE rn = 1)
+SELECT song_id, title, artist_id, year, duration FROM f2
+WHERE song_id NOT IN (SELECT song_id FROM dim_songs)"""
+
+LOAD_JSON_TABLE_SQL = f"""WITH {_SONG_LINES_SQL},
+f1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
+                      ORDER BY source_file, line_no) AS rn FROM batch WHERE song_id IS NOT NULL)
+       WHERE rn = 1)
+SELECT {clean_sql('song_id')} AS song_id, {clean_sql('title')} AS title,
+       {clean_sql('artist_id')} AS artist_id, year,
+       CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration FROM f1"""
+
+APPEND_CHECKED_SQL = f"""WITH {star.DIM_SONGS_CTE},{_SONG_LINES_SQL},
+b AS (SELECT {sanitize_sql('song_id')} AS song_id FROM batch),
+k AS (SELECT count(*) AS n_batch,
+             count(*) FILTER (WHERE song_id IS NULL) AS n_null_keys,
+             count(song_id) - count(DISTINCT song_id) AS n_repeated_keys,
+             count(*) FILTER (WHERE song_id IN (SELECT song_id FROM dim_songs)) AS n_stored_keys
+      FROM b)
+SELECT n_batch, n_null_keys, n_repeated_keys, n_stored_keys,
+       CASE WHEN n_null_keys = 0 AND n_repeated_keys = 0 AND n_stored_keys = 0
+            THEN n_batch ELSE 0 END AS n_appended FROM k"""

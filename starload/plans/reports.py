@@ -535,3 +535,58 @@ WITH f AS (SELECT source_file, min(arrived_at) AS first_at FROM file_arrivals GR
 SELECT CAST(floor((epoch_ms(f.first_at) - l.ts) / 86400000) AS INTEGER) AS lag_days,
        count(*) AS n_rows, count(*) FILTER (WHERE l.page = 'NextSong') AS n_plays
 FROM listen_log l JOIN f USING (source_file) WHERE l.ts IS NOT NULL GROUP BY 1"""
+
+LATE_CATALOG_SONGS_SQL = f"""WITH {DIM_SONGS_CTE},{DIM_ARTISTS_CTE},{CATALOG_LOOKUP_CTE},
+fa AS (SELECT source_file, min(arrived_at) AS file_at FROM file_arrivals GROUP BY 1),
+sa AS (SELECT s.song_id, min(fa.file_at) AS song_arrival
+       FROM (SELECT DISTINCT source_file, song_id FROM song_feed WHERE song_id IS NOT NULL) s
+       JOIN fa USING (source_file)
+       WHERE s.song_id IN (SELECT song_id FROM catalog_lookup) GROUP BY 1),
+pf AS (SELECT {clean_sql('song')} AS title, length AS duration, {clean_sql('artist')} AS name,
+              source_file, count(*) AS n
+       FROM listen_log WHERE page = 'NextSong' GROUP BY ALL),
+k AS (SELECT c.song_id, sa.song_arrival, fa.file_at, pf.n
+      FROM pf JOIN fa USING (source_file)
+      JOIN catalog_lookup c ON c.title = pf.title AND c.duration = pf.duration
+                           AND c.name = pf.name
+      JOIN sa ON sa.song_id = c.song_id)
+SELECT song_id, song_arrival, min(file_at) AS play_arrival,
+       sum(CASE WHEN file_at < song_arrival THEN n ELSE 0 END)::BIGINT AS n_early_plays
+FROM k GROUP BY song_id, song_arrival HAVING min(file_at) < song_arrival"""
+
+
+def _audit_sql(name: str, source: str, key: list[str]) -> str:
+    null_any = " OR ".join(f"{k} IS NULL" for k in key)
+    keys = ", ".join(key)
+    return f"""SELECT '{name}' AS table_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE NOT nul) AS n_keys,
+       coalesce(sum(n) FILTER (WHERE nul), 0)::BIGINT AS n_null_keys,
+       count(*) FILTER (WHERE NOT nul AND n > 1) AS n_duplicate_keys
+FROM (SELECT {keys}, ({null_any}) AS nul, count(*) AS n FROM {source} GROUP BY ALL)"""
+
+
+AUDIT_PRIMARY_KEYS_SQL = f"""WITH {FACT_STRICT_CTE},{DIM_TIME_CTE},
+{star.VALID_PLAYS_CTE},{star._dim_users_cte('first')}
+{_audit_sql('songs', 'dim_songs', ['song_id'])}
+UNION ALL {_audit_sql('artists', 'dim_artists', ['artist_id'])}
+UNION ALL {_audit_sql('time', 'dim_time', ['start_time'])}
+UNION ALL {_audit_sql('users', 'dim_users', ['user_id'])}
+UNION ALL {_audit_sql('songplays', 'fact_songplays', ['start_time', 'user_id'])}
+UNION ALL {_audit_sql('known_users', 'known_users', ['user_id'])}
+UNION ALL {_audit_sql('song_feed', 'song_feed', ['song_id'])}"""
+
+
+def _length_sql(table: str, source: str, limits: dict[str, int]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, {n} AS max_allowed, "
+        f"CAST(max(length({c})) AS INTEGER) AS max_length, "
+        f"count(*) FILTER (WHERE length({c}) > {n}) AS n_over FROM {source}"
+        for c, n in limits.items())
+
+
+VALIDATE_STAR_ROWS_SQL = f"""WITH {FACT_STRICT_CTE},
+{star.VALID_PLAYS_CTE},{star._dim_users_cte('first')}
+{_length_sql('songs', 'songs_c', SONGS.max_lengths)}
+UNION ALL {_length_sql('artists', 'artists_c', ARTISTS.max_lengths)}
+UNION ALL {_length_sql('users', 'dim_users', USERS.max_lengths)}
+UNION ALL {_length_sql('songplays', 'fact_songplays', SONGPLAYS.max_lengths)}"""
