@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import valid_user_id
 from ..functions.timeparts import calendar_parts, epoch_ms_to_timestamp
+from ..operators.joins import broadcast_if_small
 from ..operators.ordered import previous_value
 from . import star
 from .star import DIM_ARTISTS_CTE, DIM_SONGS_CTE, DIM_TIME_CTE, FACT_STRICT_CTE
@@ -88,11 +89,16 @@ def artist_listener_counts(matched: DataFrame) -> DataFrame:
 
 def star_join(fact: DataFrame, songs: DataFrame, artists: DataFrame,
               users: DataFrame) -> DataFrame:
-    """Each fact row with its song, artist, user and calendar attributes (left joins)."""
-    s = songs.select("song_id", "title", F.col("year").alias("year_released"), "duration")
-    a = artists.select("artist_id", F.col("name").alias("artist_name"),
-                       F.col("location").alias("artist_location"))
-    u = users.select("user_id", "first_name", "last_name", "gender")
+    """Each fact row with its song, artist, user and calendar attributes (left joins).
+
+    The three dimensions grow with the catalog and the audience, not with plays; each is
+    broadcast when a count proves it small, so the fact is not shuffled for these joins.
+    """
+    s = broadcast_if_small(
+        songs.select("song_id", "title", F.col("year").alias("year_released"), "duration"))
+    a = broadcast_if_small(artists.select("artist_id", F.col("name").alias("artist_name"),
+                                          F.col("location").alias("artist_location")))
+    u = broadcast_if_small(users.select("user_id", "first_name", "last_name", "gender"))
     out = (fact.join(s, "song_id", "left").join(a, "artist_id", "left")
            .join(u, "user_id", "left"))
     return out.select(*star.SONGPLAYS.columns, "title", "year_released", "duration",
@@ -145,12 +151,12 @@ def unmatched_play_rate_by_month(log: DataFrame, songs: DataFrame,
                                  artists: DataFrame) -> DataFrame:
     """Unmatched share per month under both match rules, from one set of fact rows."""
     fp = star.first_plays(log)
-    strict = star.catalog_lookup(songs, artists).select(
+    strict = broadcast_if_small(star.catalog_lookup(songs, artists).select(
         F.col("title").alias("_song"), F.col("duration").alias("_length"),
-        F.col("name").alias("_artist"), F.lit(True).alias("_hit_strict"))
-    td = star.title_duration_lookup(songs).select(
+        F.col("name").alias("_artist"), F.lit(True).alias("_hit_strict")))
+    td = broadcast_if_small(star.title_duration_lookup(songs).select(
         F.col("title").alias("_song"), F.col("duration").alias("_length"),
-        F.lit(True).alias("_hit_td"))
+        F.lit(True).alias("_hit_td")))
     both = fp.join(strict, ["_song", "_length", "_artist"], "left").join(
         td, ["_song", "_length"], "left")
     per_month = both.groupBy(F.year("start_time").alias("year"),

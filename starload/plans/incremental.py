@@ -30,8 +30,10 @@ from ..functions.ids import parse_user_id
 from ..functions.text import clean, sanitize
 from ..functions.timeparts import epoch_ms_to_timestamp
 from ..operators.dedup import dedup_first
+from ..operators.joins import broadcast_if_small
 from ..operators.writes import new_keys
 from ..schemas import ARTISTS, DELIVERIES, SONGPLAYS, SONGS, STAR_TABLES, USERS
+from ..session import materialize
 from ..sources.warehouse import TableStore
 from . import star
 
@@ -68,10 +70,10 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     """
     loaded_files = store.read("deliveries").select("source_file").distinct()
     # The group's rows feed several tables: write them once to the checkpoint folder.
-    srows = _first_delivery_rows(song_rows.withColumn("dkey", _dkey()),
-                                 loaded_files).checkpoint(eager=True)
-    lrows = _first_delivery_rows(log_rows.withColumn("dkey", _dkey()),
-                                 loaded_files).checkpoint(eager=True)
+    srows = materialize(_first_delivery_rows(song_rows.withColumn("dkey", _dkey()),
+                                             loaded_files))
+    lrows = materialize(_first_delivery_rows(log_rows.withColumn("dkey", _dkey()),
+                                             loaded_files))
     order = ("dkey", "line_no")
 
     # Catalog: first row per (file, id) by line, length check, then first by delivery.
@@ -80,10 +82,10 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     artists, artists_rejected = star.artists_with_rejects(srows, within=("source_file",),
                                                           order=("line_no",), keep=order)
     stored_songs, stored_artists = store.read("songs"), store.read("artists")
-    new_songs = new_keys(dedup_first(songs, ["song_id"], order), stored_songs,
-                         ["song_id"]).checkpoint(eager=True)
-    new_artists = new_keys(dedup_first(artists, ["artist_id"], order), stored_artists,
-                           ["artist_id"]).checkpoint(eager=True)
+    new_songs = materialize(new_keys(dedup_first(songs, ["song_id"], order), stored_songs,
+                                     ["song_id"]))
+    new_artists = materialize(new_keys(dedup_first(artists, ["artist_id"], order),
+                                       stored_artists, ["artist_id"]))
 
     # Catalog candidates with the delivery after which each becomes available (null: before
     # the group).
@@ -93,12 +95,13 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     all_artists = (stored_artists.select("artist_id", "name", no_key.alias("a_av"))
                    .unionByName(new_artists.select("artist_id", "name",
                                                    F.col("dkey").alias("a_av"))))
-    candidates = (all_songs.join(all_artists, "artist_id")
-                  .where(F.col("title").isNotNull() & F.col("duration").isNotNull()
-                         & F.col("name").isNotNull())
-                  .select(F.col("title").alias("c_song"), F.col("duration").alias("c_length"),
-                          F.col("name").alias("c_artist"), "song_id", "artist_id",
-                          F.greatest("s_av", "a_av").alias("c_av")))
+    candidates = broadcast_if_small(
+        all_songs.join(all_artists, "artist_id")
+        .where(F.col("title").isNotNull() & F.col("duration").isNotNull()
+               & F.col("name").isNotNull())
+        .select(F.col("title").alias("c_song"), F.col("duration").alias("c_length"),
+                F.col("name").alias("c_artist"), "song_id", "artist_id",
+                F.greatest("s_av", "a_av").alias("c_av")))
 
     # Plays: first per fact key by (delivery, line), not stored yet, matched as of delivery.
     keyed = (star.plays(lrows).where(F.col("ts").isNotNull())
@@ -182,7 +185,7 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
             cond = cond & (micros >= lo)
         if hi is not None:
             cond = cond & (micros < hi)
-        batch = arrivals.where(cond).checkpoint(eager=True)
+        batch = materialize(arrivals.where(cond))
         if batch.isEmpty():
             continue
         tags = batch.select("source_file", "arrival_id", "arrived_at")

@@ -16,7 +16,7 @@ from ..functions.text import clean, clean_sql, nan_to_null, sanitize, sanitize_s
 from ..operators.dedup import dedup_first
 from ..operators.writes import key_checks, new_keys, upsert_columns
 from ..schemas import FILE_ORDER, SONGS, STAR_TABLES, USERS
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import json_lines
 from ..sources.warehouse import TableStore
 from . import star
@@ -64,10 +64,10 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
     users table is rewritten as a complete new version.
     """
     _ensure(store, LOG_TABLES)
-    plays = (star.plays(log)
-             .select(*FILE_ORDER, "page", "ts", "userId", "firstName", "lastName", "gender",
-                     "level", "sessionId", "location", "userAgent", "song", "length", "artist")
-             .checkpoint(eager=True))
+    plays = materialize(
+        star.plays(log).select(*FILE_ORDER, "page", "ts", "userId", "firstName", "lastName",
+                               "gender", "level", "sessionId", "location", "userAgent", "song",
+                               "length", "artist"))
     time_rows = star.dim_time(plays)
     users = star.dim_users(plays, level_policy)
     fact = star.fact_songplays(plays, store.read("songs"), store.read("artists"), match)

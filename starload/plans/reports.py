@@ -188,7 +188,8 @@ def user_profile_conflicts(log: DataFrame) -> DataFrame:
     per_user = p.groupBy("user_id").agg(
         F.countDistinct(F.struct("firstName", "lastName", "gender")).alias("n_profiles"),
         F.min_by("lastName", F.struct(*FILE_ORDER)).alias("first_last_name"),
-        F.max_by("lastName", F.struct("ts", *FILE_ORDER)).alias("latest_last_name"))
+        F.max_by("lastName", F.when(F.col("ts").isNotNull(), F.struct("ts", *FILE_ORDER)))
+        .alias("latest_last_name"))
     return per_user.where(F.col("n_profiles") >= 2)
 
 
@@ -478,7 +479,8 @@ WITH v AS (SELECT *, TRY_CAST(trim(userId) AS INTEGER) AS user_id FROM listen_lo
            WHERE page = 'NextSong' AND TRY_CAST(trim(userId) AS INTEGER) <> 0)
 SELECT user_id, count(DISTINCT (firstName, lastName, gender)) AS n_profiles,
        arg_min_null(lastName, (source_file, line_no)) AS first_last_name,
-       arg_max_null(lastName, (ts, source_file, line_no)) AS latest_last_name
+       arg_max_null(lastName, CASE WHEN ts IS NOT NULL THEN (ts, source_file, line_no) END)
+         AS latest_last_name
 FROM v GROUP BY user_id HAVING count(DISTINCT (firstName, lastName, gender)) >= 2"""
 
 USER_SYNC_REPORT_SQL = f"""WITH {star.DIM_USERS_LAST_BATCH_CTE}

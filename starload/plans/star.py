@@ -25,6 +25,7 @@ from ..functions.text import clean, clean_sql, nan_to_null, sanitize
 from ..functions.timeparts import calendar_parts, epoch_ms_to_timestamp
 from ..operators.audit import over_limit
 from ..operators.dedup import dedup_first
+from ..operators.joins import broadcast_if_small
 from ..schemas import ARTISTS, FILE_ORDER, SONGPLAYS, SONGS
 
 MATCH_RULES = ("strict", "title_duration")
@@ -174,23 +175,26 @@ def matched_plays(log: DataFrame, songs: DataFrame, artists: DataFrame,
 
     Under ``strict`` the matched title and artist name equal the catalog's stored values for
     the chosen ids, so reports can group by them without joining the dimensions again.
-    Under ``title_duration`` the name is looked up from ``artists``.
+    Under ``title_duration`` the name is looked up from ``artists``. The lookup is computed
+    once; when a count proves it small it is broadcast and the plays are matched without a
+    shuffle, otherwise both sides are shuffled on the lookup key.
     """
     if match not in MATCH_RULES:
         raise ValueError(f"match must be one of {MATCH_RULES}")
     fp = first_plays(log)
     if match == "strict":
-        lk = catalog_lookup(songs, artists).select(
+        lk = broadcast_if_small(catalog_lookup(songs, artists).select(
             F.col("title").alias("_song"), F.col("duration").alias("_length"),
             F.col("name").alias("_artist"), "song_id", "artist_id",
-            F.col("title"), F.col("name"))
+            F.col("title"), F.col("name")))
         out = fp.join(lk, ["_song", "_length", "_artist"], "left")
     else:
-        lk = title_duration_lookup(songs).select(
+        lk = broadcast_if_small(title_duration_lookup(songs).select(
             F.col("title").alias("_song"), F.col("duration").alias("_length"),
-            "song_id", "artist_id", F.col("title"))
+            "song_id", "artist_id", F.col("title")))
+        names = broadcast_if_small(artists.select("artist_id", "name"))
         out = (fp.join(lk, ["_song", "_length"], "left")
-               .join(artists.select("artist_id", "name"), "artist_id", "left"))
+               .join(names, "artist_id", "left"))
     return out.select(*SONGPLAYS.columns, "title", "name")
 
 

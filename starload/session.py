@@ -58,3 +58,14 @@ def local_path(path: str) -> str:
 def ensure_local_dir(path: str) -> None:
     if "://" not in path and not path.startswith("file:"):
         os.makedirs(path, exist_ok=True)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return the re-read result.
+
+    A reliable checkpoint survives lost executors (unlike a local checkpoint), cuts the
+    lineage, and stops the optimizer from re-running expensive expressions of ``df`` in the
+    plans built on top of it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

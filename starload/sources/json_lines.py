@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LISTEN_LOG, SONG_FEED
+from ..session import materialize
 
 # Field kinds: "string", "int" (32-bit JSON integer), "long" (64-bit JSON integer),
 # "double" (any JSON number) and "id" (a string, or an integer kept as text).
@@ -94,7 +95,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
                                                           _SPARK_TYPE[fields[n]]))
               .cast(schema[n].dataType).alias(n) for i, n in enumerate(names)}
     ordered = [f.name for f in schema.fields if f.name in fields]
-    return checked.select(*base, "valid", *[values[n] for n in ordered]).checkpoint(eager=True)
+    return materialize(checked.select(*base, "valid", *[values[n] for n in ordered]))
 
 
 def scan_feed(lines: DataFrame, feed: str) -> DataFrame:

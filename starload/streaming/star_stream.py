@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.incremental import apply_rows
 from ..schemas import SONG_FEED
+from ..session import materialize
 from ..sources.warehouse import TableStore
 
 _SONG_ROWS = T.StructType([*SONG_FEED.fields, T.StructField("arrival_id", T.LongType()),
@@ -32,7 +33,7 @@ def log_to_star_query(store: TableStore, deliveries_stream: DataFrame, checkpoin
         note = f"stream batch {batch_id}"
         if store.has_note(note):
             return
-        rows = batch.checkpoint(eager=True)
+        rows = materialize(batch)
         delivered = rows.select("arrival_id", "source_file", "arrived_at").distinct()
         no_songs = spark.createDataFrame([], _SONG_ROWS)
         apply_rows(store, no_songs, rows, delivered, note)
