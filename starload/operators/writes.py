@@ -67,3 +67,33 @@ def key_checks(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         .cast("bigint").alias("n_repeated_keys"),
         F.coalesce(F.sum(F.when(F.col("_stored") & F.col(key).isNotNull(), F.col("_n"))),
                    F.lit(0)).cast("bigint").alias("n_stored_keys"))
+
+
+def insert_if_absent(store, table: str, batch: DataFrame, key: Sequence[str],
+                     time_key: str | None = None, note: str = "") -> int:
+    """Append the batch rows whose key is not stored; stored rows win. Returns rows added.
+
+    Running it again with the same batch adds nothing.
+    """
+    return store.append(table, new_keys(batch, store.read(table), key, time_key), note=note)
+
+
+def merge_batch(store, table: str, batch: DataFrame, key: str,
+                order: Sequence[str] = ("source_file", "line_no"), note: str = ""):
+    """Merge a dirty batch: drop null keys, keep the first row per key, clean, keep the first
+    per cleaned key, and insert keys not stored. Never updates. Returns (commit id, rows)."""
+    from .cleanse import clean_columns
+    from .dedup import dedup_first
+    columns = store.schema(table).fieldNames()
+    first = dedup_first(batch.where(F.col(key).isNotNull()), [key], list(order))
+    cleaned = clean_columns(first.select(*order, *columns))
+    cleaned = dedup_first(cleaned.where(F.col(key).isNotNull()), [key], list(order))
+    fresh = new_keys(cleaned.select(*columns), store.read(table), [key])
+    cid, n = store.stage(table, fresh)
+    store.commit([(table, cid, "append", n)], note=note or f"merge {table}")
+    return cid, n
+
+
+def clear_table(store, table: str) -> None:
+    """Remove all rows and keep the schema (a new empty version; old files stay)."""
+    store.create([table])

@@ -11,6 +11,11 @@ from ..sources.json_lines import (QUARANTINE_BAD_LINES_SQL, SCAN_LOG_FEED_SQL,
                                   SCAN_SONG_FEED_SQL)
 from ..sources.tables import read_table
 
+# The reference SQL of the parsing jobs lives beside the parser; exported here with the jobs.
+__all__ = ["write_quarantine", "scan_with_quarantine", "scan_log_feed_job", "scan_song_feed_job",
+           "quarantine_bad_lines_job", "SCAN_LOG_FEED_SQL", "SCAN_SONG_FEED_SQL",
+           "QUARANTINE_BAD_LINES_SQL"]
+
 
 def write_quarantine(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Append the bad lines of ``lines`` to the quarantine table at ``path``; return it."""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import clean, clean_sql, nan_to_null, sanitize, sanitize_sql
-from ..operators.dedup import dedup_first
-from ..operators.writes import key_checks, new_keys, upsert_columns
-from ..schemas import FILE_ORDER, SONGS, STAR_TABLES, USERS
+from ..functions.text import clean_sql, sanitize, sanitize_sql
+from ..operators.cleanse import prepare_table
+from ..operators.writes import key_checks, merge_batch, new_keys, upsert_columns
+from ..schemas import FILE_ORDER, SONGS, STAR_TABLES
 from ..session import materialize, new_run_dir
 from ..sources import json_lines
 from ..sources.warehouse import TableStore
@@ -150,15 +150,7 @@ def append_checked(store: TableStore, batch: DataFrame) -> dict[str, int]:
 
 def merge_catalog_batch(store: TableStore, batch: DataFrame) -> DataFrame:
     """Insert new songs from a dirty batch; stored rows never change. Returns inserted rows."""
-    rows = batch.where(F.col("song_id").isNotNull())
-    first = dedup_first(rows, ["song_id"], FILE_ORDER)
-    cleaned = first.select(*FILE_ORDER, clean("song_id").alias("song_id"),
-                           clean("title").alias("title"), clean("artist_id").alias("artist_id"),
-                           "year", nan_to_null("duration").alias("duration"))
-    cleaned = dedup_first(cleaned.where(F.col("song_id").isNotNull()), ["song_id"], FILE_ORDER)
-    fresh = new_keys(cleaned.select(*SONGS.columns), store.read("songs"), ["song_id"])
-    cid, n = store.stage("songs", fresh)
-    store.commit([("songs", cid, "append", n)], note="merge catalog batch")
+    cid, _ = merge_batch(store, "songs", batch, "song_id", note="merge catalog batch")
     return store.read_commit("songs", cid)
 
 
@@ -169,14 +161,8 @@ def load_json_table(store: TableStore, table: str, rows: DataFrame, key: list[st
     The key only deduplicates the input; it is not compared with stored rows, so the table
     may then hold a key twice. Returns the appended rows.
     """
-    projected = rows.select(*FILE_ORDER, *columns).dropna(how="any", subset=key)
-    first = dedup_first(projected, key, FILE_ORDER)
-    typed = {f.name: f.dataType for f in rows.schema.fields}
-    cleaned = first.select(*[
-        clean(c).alias(c) if isinstance(typed[c], T.StringType)
-        else nan_to_null(c).alias(c) if isinstance(typed[c], T.DoubleType) else F.col(c)
-        for c in columns])
-    cid, n = store.stage(table, cleaned)
+    prepared = prepare_table(rows, {c: c for c in columns}, key, FILE_ORDER)
+    cid, n = store.stage(table, prepared)
     store.commit([(table, cid, "append", n)], note=f"json load {table}")
     return store.read_commit(table, cid)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import valid_user_id
 from ..functions.text import (clean_sql, normalize_missing, sanitize, sanitize_sql,
                               sanitize_strings)
 from ..functions.timeparts import epoch_ms_to_timestamp, file_date
