@@ -15,6 +15,7 @@ from ..functions.text import (clean_sql, normalize_missing, sanitize, sanitize_s
 from ..functions.timeparts import epoch_ms_to_timestamp, file_date
 from ..operators.audit import check_primary_key, length_report
 from ..schemas import ARTISTS, FILE_ORDER, LISTEN_LOG, SONGPLAYS, SONGS, USERS
+from ..session import spread_small
 from . import star
 from .star import (CATALOG_LOOKUP_CTE, DIM_ARTISTS_CTE, DIM_SONGS_CTE, DIM_TIME_CTE,
                    FACT_STRICT_CTE)
@@ -25,7 +26,7 @@ CATALOG_COMPARED = ("title", "artist_id", "year", "duration", "artist_name", "ar
 
 def sanitize_text(log: DataFrame) -> DataFrame:
     """Every string column of the log cleaned; other columns and row count unchanged."""
-    return sanitize_strings(log)
+    return sanitize_strings(spread_small(log))
 
 
 def normalize_missing_values(song_feed: DataFrame) -> DataFrame:

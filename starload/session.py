@@ -69,3 +69,14 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small(df):
+    """Spread ``df`` round-robin over all cores when it has fewer partitions than cores.
+
+    Used before per-row CPU-heavy work (cleaning every string, parsing raw JSON) that has no
+    shuffle of its own: a small input stored as one file would otherwise be processed by one
+    task. A large input already has many partitions and is left as it lies.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

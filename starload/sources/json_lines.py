@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LISTEN_LOG, SONG_FEED
-from ..session import materialize
+from ..session import materialize, spread_small
 
 # Field kinds: "string", "int" (32-bit JSON integer), "long" (64-bit JSON integer),
 # "double" (any JSON number) and "id" (a string, or an integer kept as text).
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     names = list(fields)
     as_struct = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
     base = ["source_file", "line_no", "feed", "line"]
-    rows = lines.where((F.col("feed") == feed) & ~is_blank(F.col("line")))
+    rows = spread_small(lines.where((F.col("feed") == feed) & ~is_blank(F.col("line"))))
     parsed = rows.select(*base, F.try_parse_json("line").alias("_v"))
     single_object = (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
                      & F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("line"),

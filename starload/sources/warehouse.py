@@ -90,16 +90,19 @@ class TableStore:
     def schema(self, table: str) -> T.StructType:
         return self._schemas[table]
 
-    def live_commits(self, table: str) -> list[str]:
-        ids: list[str] = []
+    def _live(self, table: str) -> list:
+        live: list = []
         for r in self.log():
             if r.table_name != table:
                 continue
             if r.kind == "replace":
-                ids = []
+                live = []
             if r.commit_id:
-                ids.append(r.commit_id)
-        return ids
+                live.append(r)
+        return live
+
+    def live_commits(self, table: str) -> list[str]:
+        return [r.commit_id for r in self._live(table)]
 
     def exists(self, table: str) -> bool:
         return any(r.table_name == table for r in self.log())
@@ -154,4 +157,8 @@ class TableStore:
         return n
 
     def count(self, table: str) -> int:
+        """Rows in ``table``, from the commit records when every live part was counted."""
+        live = self._live(table)
+        if all(r.n_rows is not None and r.n_rows >= 0 for r in live):
+            return sum(r.n_rows for r in live)
         return self.read(table).count()
