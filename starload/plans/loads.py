@@ -78,11 +78,10 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
     inserted["time"] = n
     stored_users = store.read("users")
     if level_policy == "last_batch":
-        fresh = new_keys(users, stored_users, ["user_id"])
-        n_new = fresh.count()
-        cid, _ = store.stage("users", upsert_columns(stored_users, users, ["user_id"],
-                                                     ["level"]))
-        changes.append(("users", cid, "replace", n_new))
+        n_new = new_keys(users, stored_users, ["user_id"]).count()
+        cid, n_all = store.stage("users", upsert_columns(stored_users, users, ["user_id"],
+                                                         ["level"]))
+        changes.append(("users", cid, "replace", n_all))
         inserted["users"] = n_new
     else:
         cid, n = store.stage("users", new_keys(users, stored_users, ["user_id"]))

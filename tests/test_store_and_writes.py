@@ -130,3 +130,18 @@ def test_create_star_schema_lists_columns_and_empties(spark, scratch_dir):
     keys = {(r.table_name, r.column_name) for r in listing if r.is_key}
     assert keys == {("songplays", "start_time"), ("songplays", "user_id"), ("users", "user_id"),
                     ("songs", "song_id"), ("artists", "artist_id"), ("time", "start_time")}
+
+
+def test_last_batch_load_updates_level_and_counts(spark, scratch_dir):
+    songs = song_feed(spark, {})
+    store = TableStore(spark, scratch_dir)
+    loads.load_catalog(store, songs)
+    loads.load_log(store, listen_log(spark, {"line_no": 1, "level": "free"}), level_policy="last_batch")
+    later = listen_log(spark, {"source_file": "log_data/2024/01/2024-01-02-events-a.json",
+                               "line_no": 1, "ts": 1704153600000, "level": "paid"},
+                       {"source_file": "log_data/2024/01/2024-01-02-events-a.json",
+                        "line_no": 2, "ts": 1704153600001, "userId": "9"})
+    inserted = loads.load_log(store, later, level_policy="last_batch")
+    assert inserted["users"] == 1
+    assert store.count("users") == 2 == store.read("users").count()
+    assert {r.user_id: r.level for r in store.read("users").collect()} == {7: "paid", 9: "free"}
