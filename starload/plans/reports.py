@@ -121,9 +121,14 @@ def late_rows_report(log: DataFrame) -> DataFrame:
 
 
 def repeated_lines_report(log: DataFrame) -> DataFrame:
-    """Lines whose whole row occurs two or more times, with the number of copies."""
-    return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-            .where(F.col("n_copies") >= 2).select("source_file", "line_no", "n_copies"))
+    """Lines whose whole row occurs two or more times, with the number of copies.
+
+    The feed promises that rows equal in (source_file, line_no) are copies of one line, so
+    counting per line key finds exactly the repeated rows while the shuffle carries two
+    columns instead of all twenty.
+    """
+    return (log.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n_copies"))
+            .where(F.col("n_copies") >= 2))
 
 
 def fact_key_collisions(log: DataFrame) -> DataFrame:

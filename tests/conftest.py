@@ -22,6 +22,7 @@ def spark():
                .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
     configure(session)
