@@ -8,6 +8,8 @@ explicit level upsert, which writes a complete new users table before switching
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from ..sources import json_lines
 from ..sources.warehouse import TableStore
 from . import star
 
+LOG = logging.getLogger(__name__)
 COUNT_SCHEMA = "table_name string, n_inserted bigint, n_rows bigint"
 CATALOG_TABLES = ("songs", "artists")
 LOG_TABLES = ("time", "users", "songplays")
@@ -144,6 +147,8 @@ def append_checked(store: TableStore, batch: DataFrame) -> dict[str, int]:
         and checks["n_stored_keys"] == 0
     checks["n_appended"] = store.append("songs", batch, note="checked append") if ok else 0
     checks["ok"] = ok
+    if not ok:
+        LOG.warning("checked append refused: %s", checks)
     return checks
 
 
