@@ -131,7 +131,10 @@ def location_play_counts(fact: DataFrame) -> DataFrame:
 
 
 def songs_never_played(songs: DataFrame, artists: DataFrame, fact: DataFrame) -> DataFrame:
-    played = fact.where(F.col("song_id").isNotNull()).select("song_id")
+    """Catalog songs no fact row matched. The fact is first reduced to its distinct played
+    song ids (combined map-side, at most one row per catalog song), so the anti-join never
+    carries the plays themselves."""
+    played = fact.where(F.col("song_id").isNotNull()).select("song_id").distinct()
     never = songs.join(played, "song_id", "left_anti")
     return (never.join(artists.select("artist_id", F.col("name").alias("artist_name")),
                        "artist_id", "left")

@@ -14,6 +14,7 @@ from ..functions.text import (clean_sql, normalize_missing, sanitize, sanitize_s
                               sanitize_strings)
 from ..functions.timeparts import epoch_ms_to_timestamp, file_date
 from ..operators.audit import check_primary_key, length_report
+from ..operators.joins import broadcast_if_small
 from ..schemas import ARTISTS, FILE_ORDER, LISTEN_LOG, SONGPLAYS, SONGS, USERS
 from ..session import spread_small
 from . import star
@@ -63,11 +64,18 @@ def validate_star_rows(song_feed: DataFrame, users: DataFrame, fact: DataFrame)
 
 
 def orphan_fact_rows(fact, users, songs, artists, time) -> DataFrame:
-    """Fact rows whose user, song, artist or time has no dimension row; null ids are fine."""
+    """Fact rows whose user, song, artist or time has no dimension row; null ids are fine.
+
+    Users, songs and artists are broadcast when a count proves them small; the time
+    dimension grows with the fact and is joined by shuffle.
+    """
     f = (fact.select("start_time", "user_id", "song_id", "artist_id")
-         .join(users.select("user_id", F.lit(True).alias("_u")), "user_id", "left")
-         .join(songs.select("song_id", F.lit(True).alias("_s")), "song_id", "left")
-         .join(artists.select("artist_id", F.lit(True).alias("_a")), "artist_id", "left")
+         .join(broadcast_if_small(users.select("user_id", F.lit(True).alias("_u"))),
+               "user_id", "left")
+         .join(broadcast_if_small(songs.select("song_id", F.lit(True).alias("_s"))),
+               "song_id", "left")
+         .join(broadcast_if_small(artists.select("artist_id", F.lit(True).alias("_a"))),
+               "artist_id", "left")
          .join(time.select("start_time", F.lit(True).alias("_t")), "start_time", "left"))
     flags = f.select(
         "start_time", "user_id",
