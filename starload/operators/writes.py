@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def time_bounds(batch: DataFrame, time_key: str) -> tuple:
+    """(earliest, latest) value of ``time_key`` in the batch: one small aggregation."""
+    row = batch.agg(F.min(time_key).alias("lo"), F.max(time_key).alias("hi")).first()
+    return row.lo, row.hi
+
+
 def new_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str],
-             time_key: str | None = None) -> DataFrame:
+             time_key: str | None = None, bounds: tuple | None = None) -> DataFrame:
     """Batch rows whose key is not stored (a left anti-join on the key).
 
     With ``time_key`` (a key column holding the event time) the stored side is first
     restricted to the batch's time range, so a load scans only the stored rows it can
-    collide with instead of all history; the range is read from Parquet statistics.
+    collide with instead of all history; the range is read from Parquet statistics. Pass
+    ``bounds`` when the range is already known.
     """
     key = list(key)
     target = stored.select(*key)
     if time_key is not None:
-        bounds = batch.agg(F.min(time_key).alias("lo"), F.max(time_key).alias("hi")).first()
-        if bounds.lo is None:
+        lo, hi = bounds if bounds is not None else time_bounds(batch, time_key)
+        if lo is None:
             return batch
-        target = target.where(F.col(time_key).between(bounds.lo, bounds.hi))
+        target = target.where(F.col(time_key).between(lo, hi))
     return batch.join(target, key, "left_anti")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import clean_sql, sanitize, sanitize_sql
 from ..operators.cleanse import prepare_table
-from ..operators.writes import key_checks, merge_batch, new_keys, upsert_columns
+from ..operators.writes import key_checks, merge_batch, new_keys, time_bounds, upsert_columns
 from ..schemas import FILE_ORDER, SONGS, STAR_TABLES
 from ..session import materialize, new_run_dir
 from ..sources import json_lines
@@ -75,8 +75,10 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
     users = star.dim_users(plays, level_policy)
     fact = star.fact_songplays(plays, store.read("songs"), store.read("artists"), match)
     changes, inserted = [], {}
+    # Every fact and time key lies in the time range of the plays read.
+    bounds = time_bounds(time_rows, "start_time")
     cid, n = store.stage("time", new_keys(time_rows, store.read("time"), ["start_time"],
-                                          time_key="start_time"))
+                                          time_key="start_time", bounds=bounds))
     changes.append(("time", cid, "append", n))
     inserted["time"] = n
     stored_users = store.read("users")
@@ -91,7 +93,8 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
         changes.append(("users", cid, "append", n))
         inserted["users"] = n
     cid, n = store.stage("songplays", new_keys(fact, store.read("songplays"),
-                                               ["start_time", "user_id"], time_key="start_time"))
+                                               ["start_time", "user_id"], time_key="start_time",
+                                               bounds=bounds))
     changes.append(("songplays", cid, "append", n))
     inserted["songplays"] = n
     store.commit(changes, note="log")
