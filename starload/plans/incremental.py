@@ -23,6 +23,8 @@ the last recorded delivery.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,6 +166,10 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
 
     Resumes after the last recorded delivery. ``max_batches`` stops after that many groups
     (a bounded run); calling again continues. Returns the number of groups applied.
+
+    The feed rows of all remaining deliveries are tagged with their delivery and group in
+    one pass and written once, partitioned by group, under the store's staging folder; each
+    group then reads only its own partition instead of scanning both feeds again.
     """
     missing = [t for t in INCREMENTAL_TABLES if not store.exists(t)]
     if missing:
@@ -174,23 +180,27 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
         arrivals = arrivals.where(_dkey() > F.struct(F.lit(last.arrived_at).alias("arrived_at"),
                                                       F.lit(last.arrival_id).alias("arrival_id")))
     cuts = _batch_bounds(arrivals, n_batches)
-    edges = [None, *cuts, None]
     micros = F.unix_micros("arrived_at")
+    group = F.lit(0)
+    for cut in cuts:
+        group = group + (micros >= F.lit(cut)).cast("int")
+    tagged = arrivals.withColumn("grp", group)
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    tags = tagged.select("source_file", "arrival_id", "arrived_at", "grp")
+    to_stage = {"deliveries": tagged, "songs": song_feed.join(tags, "source_file"),
+                "log": log.join(tags, "source_file")}
+    staged = {}
+    for name, df in to_stage.items():
+        df.write.partitionBy("grp").parquet(f"{staging}/{name}")
+        staged[name] = store.spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+    groups = [r.grp for r in staged["deliveries"].select("grp").distinct().orderBy("grp").collect()]
     applied = 0
-    for lo, hi in zip(edges[:-1], edges[1:]):
+    for g in groups:
         if max_batches is not None and applied >= max_batches:
             break
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros >= lo)
-        if hi is not None:
-            cond = cond & (micros < hi)
-        batch = materialize(arrivals.where(cond))
-        if batch.isEmpty():
-            continue
-        tags = batch.select("source_file", "arrival_id", "arrived_at")
-        apply_rows(store, song_feed.join(tags, "source_file"), log.join(tags, "source_file"),
-                   batch, note=f"deliveries up to {hi}")
+        part = {name: df.where(F.col("grp") == g).drop("grp") for name, df in staged.items()}
+        apply_rows(store, part["songs"], part["log"], part["deliveries"],
+                   note=f"delivery group {g} of {staging}")
         applied += 1
     return applied
 
