@@ -33,7 +33,7 @@ from ..functions.text import clean, sanitize
 from ..functions.timeparts import epoch_ms_to_timestamp
 from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
-from ..operators.writes import new_keys
+from ..operators.writes import new_keys, time_bounds
 from ..schemas import ARTISTS, DELIVERIES, SONGPLAYS, SONGS, STAR_TABLES, USERS
 from ..session import materialize
 from ..sources.warehouse import TableStore
@@ -111,8 +111,11 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
              .withColumn("user_id", parse_user_id("userId"))
              .where(F.col("user_id").isNotNull()))
     first = dedup_first(keyed, ["start_time", "user_id"], order)
+    time_rows = star.dim_time(lrows)
+    # Every fact and time key of the group lies in the time range of its plays.
+    bounds = time_bounds(time_rows, "start_time")
     fresh = new_keys(first, store.read("songplays"), ["start_time", "user_id"],
-                     time_key="start_time")
+                     time_key="start_time", bounds=bounds)
     fp = fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
                       F.col("sessionId").alias("session_id"), clean("location").alias("location"),
                       clean("userAgent").alias("user_agent"), sanitize("song").alias("p_song"),
@@ -129,8 +132,8 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
                     F.col("m.artist_id").alias("artist_id"), "session_id", "location",
                     "user_agent"))
 
-    time_rows = new_keys(star.dim_time(lrows), store.read("time"), ["start_time"],
-                         time_key="start_time")
+    time_rows = new_keys(time_rows, store.read("time"), ["start_time"], time_key="start_time",
+                         bounds=bounds)
     users = new_keys(star.dim_users(lrows, "first", order=order), store.read("users"),
                      ["user_id"])
 
