@@ -58,7 +58,8 @@ def _first_delivery_rows(rows: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Rows of each file's first delivery in the group, for files not loaded before."""
     first = (rows.groupBy("source_file").agg(F.min("dkey").alias("_first"))
              .join(loaded_files, "source_file", "left_anti"))
-    return (rows.join(first, "source_file")
+    # One row per file: broadcast when small, so a file holding most rows is not one task.
+    return (rows.join(broadcast_if_small(first), "source_file")
             .where(F.col("dkey") == F.col("_first")).drop("_first"))
 
 
