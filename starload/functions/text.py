@@ -97,3 +97,12 @@ def sanitize_sql(x: str) -> str:
 
 def clean_sql(x: str) -> str:
     return f"nullif({sanitize_sql(x)}, '')"
+
+
+def nan_to_null_sql(x: str) -> str:
+    """NaN to null as a DuckDB expression over ``x``.
+
+    The NaN test goes through the value's text: DuckDB folds ``isnan`` on a Parquet column to
+    false when the column statistics exclude NaN.
+    """
+    return f"(CASE WHEN lower(CAST({x} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {x} END)"

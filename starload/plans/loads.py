@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import clean_sql, sanitize, sanitize_sql
+from ..functions.text import clean_sql, nan_to_null_sql, sanitize, sanitize_sql
 from ..operators.cleanse import prepare_table
 from ..operators.writes import key_checks, merge_batch, new_keys, time_bounds, upsert_columns
 from ..schemas import FILE_ORDER, SONGS, STAR_TABLES
@@ -360,7 +360,7 @@ f1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
        WHERE rn = 1),
 c AS (SELECT source_file, line_no, {clean_sql('song_id')} AS song_id, {clean_sql('title')} AS title,
              {clean_sql('artist_id')} AS artist_id, year,
-             CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration FROM f1),
+             {nan_to_null_sql('duration')} AS duration FROM f1),
 f2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
                       ORDER BY source_file, line_no) AS rn FROM c WHERE song_id IS NOT NULL)
        WHERE rn = 1)
@@ -373,7 +373,7 @@ f1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id
        WHERE rn = 1)
 SELECT {clean_sql('song_id')} AS song_id, {clean_sql('title')} AS title,
        {clean_sql('artist_id')} AS artist_id, year,
-       CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration FROM f1"""
+       {nan_to_null_sql('duration')} AS duration FROM f1"""
 
 APPEND_CHECKED_SQL = f"""WITH {star.DIM_SONGS_CTE},{_SONG_LINES_SQL},
 b AS (SELECT {sanitize_sql('song_id')} AS song_id FROM batch),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (clean_sql, normalize_missing, sanitize, sanitize_sql,
+from ..functions.text import (clean_sql, nan_to_null_sql, normalize_missing, sanitize,
+                              sanitize_sql,
                               sanitize_strings)
 from ..functions.timeparts import epoch_ms_to_timestamp, file_date
 from ..operators.audit import check_primary_key, length_report
@@ -401,14 +402,14 @@ SANITIZE_TEXT_SQL = "SELECT " + ", ".join(
     f"{sanitize_sql(f.name)} AS {f.name}" if f.dataType.simpleString() == "string" else f.name
     for f in LISTEN_LOG.fields) + " FROM listen_log"
 
-NORMALIZE_MISSING_VALUES_SQL = """
+NORMALIZE_MISSING_VALUES_SQL = f"""
 SELECT nullif(source_file, '') AS source_file, line_no, num_songs,
        nullif(artist_id, '') AS artist_id,
-       CASE WHEN isnan(artist_latitude) THEN NULL ELSE artist_latitude END AS artist_latitude,
-       CASE WHEN isnan(artist_longitude) THEN NULL ELSE artist_longitude END AS artist_longitude,
+       {nan_to_null_sql('artist_latitude')} AS artist_latitude,
+       {nan_to_null_sql('artist_longitude')} AS artist_longitude,
        nullif(artist_location, '') AS artist_location, nullif(artist_name, '') AS artist_name,
        nullif(song_id, '') AS song_id, nullif(title, '') AS title,
-       CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration, year
+       {nan_to_null_sql('duration')} AS duration, year
 FROM song_feed"""
 
 LATE_ROWS_REPORT_SQL = """

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import parse_user_id, valid_user_id
-from ..functions.text import clean, clean_sql, nan_to_null, sanitize
+from ..functions.text import clean, clean_sql, nan_to_null, nan_to_null_sql, sanitize
 from ..functions.timeparts import calendar_parts, epoch_ms_to_timestamp
 from ..operators.audit import over_limit
 from ..operators.dedup import dedup_first
@@ -222,7 +222,7 @@ songs_f AS (
   WHERE rn = 1),
 songs_c AS (
   SELECT song_id, {clean_sql('title')} AS title, {clean_sql('artist_id')} AS artist_id,
-         year, CASE WHEN isnan(duration) THEN NULL ELSE duration END AS duration
+         year, {nan_to_null_sql('duration')} AS duration
   FROM songs_f),
 dim_songs AS (SELECT * FROM songs_c WHERE {_limits_sql(SONGS.max_lengths)})"""
 
@@ -238,8 +238,8 @@ artists_f AS (
 artists_c AS (
   SELECT artist_id, {clean_sql('artist_name')} AS name,
          {clean_sql('artist_location')} AS location,
-         CASE WHEN isnan(artist_latitude) THEN NULL ELSE artist_latitude END AS latitude,
-         CASE WHEN isnan(artist_longitude) THEN NULL ELSE artist_longitude END AS longitude
+         {nan_to_null_sql('artist_latitude')} AS latitude,
+         {nan_to_null_sql('artist_longitude')} AS longitude
   FROM artists_f),
 dim_artists AS (SELECT * FROM artists_c WHERE {_limits_sql(ARTISTS.max_lengths)})"""
 

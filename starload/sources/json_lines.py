@@ -156,8 +156,10 @@ def _valid_sql(feed: str) -> str:
 def _value_sql(name: str, kind: str, duck_type: str) -> str:
     path = f"'$.\"{name}\"'"
     if kind in ("string", "id"):
-        return f"CAST(json_extract_string(line, {path}) AS VARCHAR) AS {name}"
-    return f"CAST(json_extract(line, {path}) AS {duck_type}) AS {name}"
+        value = f"CAST(json_extract_string(line, {path}) AS VARCHAR)"
+    else:
+        value = f"CAST(json_extract(line, {path}) AS {duck_type})"
+    return f"(CASE WHEN json_valid(line) THEN {value} END) AS {name}"
 
 
 _DUCK = {"int": "INTEGER", "long": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
