@@ -30,3 +30,27 @@ def previous_value(df: DataFrame, key: Sequence[str], bucket: Column,
     joined = inner.join(last, [*key, "_bucket"], "left")
     return (joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out)))
             .drop("_bucket", "_first", "_carry"))
+
+
+def running_count(df: DataFrame, key: Sequence[str], bucket: Column,
+                  order: Sequence[str], flag: str, out: str = "running") -> DataFrame:
+    """Add ``out``: how many rows so far (this one included) have ``flag`` true, per ``key``
+    in ``order``.
+
+    As in :func:`previous_value`, rows are counted per (key, bucket) and each bucket adds the
+    flags of all earlier buckets, taken from one summary row per bucket; no key is ever
+    processed by a single task as a whole.
+    """
+    key = list(key)
+    b = df.withColumn("_bucket", bucket)
+    inner_w = (Window.partitionBy(*key, "_bucket").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = b.withColumn("_local", F.sum(F.col(flag).cast("long")).over(inner_w))
+    totals = (b.groupBy(*key, "_bucket").agg(F.sum(F.col(flag).cast("long")).alias("_n"))
+              .withColumn("_offset", F.coalesce(F.sum("_n").over(
+                  Window.partitionBy(*key).orderBy("_bucket")
+                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .select(*key, "_bucket", "_offset"))
+    return (local.join(totals, [*key, "_bucket"])
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import valid_user_id
 from ..functions.timeparts import calendar_parts, epoch_ms_to_timestamp
 from ..operators.joins import broadcast_if_small
-from ..operators.ordered import previous_value
+from ..operators.ordered import previous_value, running_count
 from . import star
 from .star import DIM_ARTISTS_CTE, DIM_SONGS_CTE, DIM_TIME_CTE, FACT_STRICT_CTE
 
@@ -219,6 +219,35 @@ def user_level_changes(log: DataFrame) -> DataFrame:
                           "source_file", "line_no")
 
 
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def sessions_by_inactivity_gap(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Listening sessions rebuilt per listener: a new session starts at a listener's first
+    valid play and after every pause longer than ``gap_ms``. Each session reports how many
+    distinct log session ids its plays carry, so sessions the log splits or merges show up.
+
+    The per-listener ordering (previous play, running session number) is computed per
+    (listener, hour) with carry-over rows between hours, so a listener with a third of all
+    plays is spread over many tasks.
+    """
+    p = (distinct_valid_plays(log).where(F.col("ts").isNotNull())
+         .select("user_id", "ts", "source_file", "line_no", "sessionId"))
+    hour = F.floor(F.col("ts") / F.lit(3_600_000))
+    order = ["ts", "source_file", "line_no"]
+    with_prev = previous_value(p, ["user_id"], hour, order, "ts", "prev_ts")
+    flagged = with_prev.withColumn(
+        "starts", F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms))
+    numbered = running_count(flagged, ["user_id"], hour, order, "starts", "session_no")
+    return (numbered.groupBy("user_id", F.col("session_no").cast("int").alias("session_no"))
+            .agg(F.min("ts").alias("_min"), F.max("ts").alias("_max"),
+                 F.count(F.lit(1)).alias("n_plays"),
+                 F.countDistinct("sessionId").alias("n_log_sessions"))
+            .select("user_id", "session_no", epoch_ms_to_timestamp("_min").alias("started_at"),
+                    epoch_ms_to_timestamp("_max").alias("ended_at"), "n_plays",
+                    "n_log_sessions"))
+
+
 def session_summary(log: DataFrame) -> DataFrame:
     rows = (log.where(F.col("sessionId").isNotNull() & F.col("ts").isNotNull())
             .dropDuplicates(["source_file", "line_no"]))
@@ -327,6 +356,10 @@ def user_level_changes_job(spark, data_dir: str) -> DataFrame:
     return user_level_changes(_feeds(spark, data_dir).listen_log)
 
 
+def sessions_by_inactivity_gap_job(spark, data_dir: str) -> DataFrame:
+    return sessions_by_inactivity_gap(_feeds(spark, data_dir).listen_log)
+
+
 def weekly_retention_job(spark, data_dir: str) -> DataFrame:
     return weekly_retention(_feeds(spark, data_dir).listen_log)
 
@@ -460,3 +493,17 @@ c AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY 1)
 SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
        count(*) AS n_users
 FROM w JOIN c USING (user_id) GROUP BY ALL"""
+
+SESSIONS_BY_INACTIVITY_GAP_SQL = f"""WITH {_DISTINCT_VALID_PLAYS},
+o AS (SELECT user_id, ts, sessionId,
+             lag(ts) OVER (PARTITION BY user_id ORDER BY ts, source_file, line_no) AS prev_ts,
+             source_file, line_no
+      FROM dvp WHERE ts IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 1800000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY ts, source_file, line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+      FROM o)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, epoch_ms(min(ts)) AS started_at,
+       epoch_ms(max(ts)) AS ended_at, count(*) AS n_plays,
+       count(DISTINCT sessionId) AS n_log_sessions
+FROM n GROUP BY ALL"""

@@ -40,3 +40,22 @@ def test_empty_buckets_carry_across(spark):
         df, ["user_id"], F.floor(F.col("ts") / 3_600_000), ["ts", "source_file", "line_no"],
         "level").collect()}
     assert out == {1: None, 2: "free", 3: "paid"}
+
+
+def test_running_count_matches_brute_force(spark):
+    from starload.operators.ordered import running_count
+    rng = random.Random(11)
+    rows = [(rng.choice([1, 1, 1, 2]), rng.randrange(0, 8 * 3_600_000), f"f{rng.randrange(2)}",
+             i, rng.random() < 0.3) for i in range(500)]
+    df = spark.createDataFrame(rows, "user_id int, ts long, source_file string, line_no int, "
+                                     "flag boolean")
+    got = {(r.source_file, r.line_no): r.running for r in running_count(
+        df, ["user_id"], F.floor(F.col("ts") / 3_600_000), ["ts", "source_file", "line_no"],
+        "flag").collect()}
+    want = {}
+    for user in {r[0] for r in rows}:
+        n = 0
+        for r in sorted((r for r in rows if r[0] == user), key=lambda r: (r[1], r[2], r[3])):
+            n += int(r[4])
+            want[(r[2], r[3])] = n
+    assert got == want
