@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -15,9 +15,11 @@ BROADCAST_MAX_ROWS = 500_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df``, written once to the checkpoint folder, marked for broadcast if it is small.
 
-    The dimension is computed once and counted; at or under ``max_rows`` the join ships it to
-    every task and the large side is joined where it lies, with no shuffle. Above that Spark
-    keeps its own choice (a shuffled join with adaptive skew handling).
+    The dimension is computed once and counted by that same job; at or under ``max_rows`` the
+    join ships it to every task and the large side is joined where it lies, with no shuffle,
+    so no hot key can overload a task. Above that Spark keeps its own choice: a shuffled join
+    with adaptive skew handling.
     """
-    materialized = materialize(df)
-    return F.broadcast(materialized) if materialized.count() <= max_rows else materialized
+    seen = Observation()
+    materialized = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return F.broadcast(materialized) if seen.get["rows"] <= max_rows else materialized
