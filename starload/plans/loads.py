@@ -385,3 +385,38 @@ k AS (SELECT count(*) AS n_batch,
 SELECT n_batch, n_null_keys, n_repeated_keys, n_stored_keys,
        CASE WHEN n_null_keys = 0 AND n_repeated_keys = 0 AND n_stored_keys = 0
             THEN n_batch ELSE 0 END AS n_appended FROM k"""
+
+# The five tables as they must be created: table, position, column, type and key flag.
+CREATE_STAR_SCHEMA_SQL = """
+SELECT * FROM (VALUES
+  ('songplays', 1, 'start_time', 'timestamp_ntz', true),
+  ('songplays', 2, 'user_id', 'int', true),
+  ('songplays', 3, 'level', 'string', false),
+  ('songplays', 4, 'song_id', 'string', false),
+  ('songplays', 5, 'artist_id', 'string', false),
+  ('songplays', 6, 'session_id', 'int', false),
+  ('songplays', 7, 'location', 'string', false),
+  ('songplays', 8, 'user_agent', 'string', false),
+  ('users', 1, 'user_id', 'int', true),
+  ('users', 2, 'first_name', 'string', false),
+  ('users', 3, 'last_name', 'string', false),
+  ('users', 4, 'gender', 'string', false),
+  ('users', 5, 'level', 'string', false),
+  ('songs', 1, 'song_id', 'string', true),
+  ('songs', 2, 'title', 'string', false),
+  ('songs', 3, 'artist_id', 'string', false),
+  ('songs', 4, 'year', 'int', false),
+  ('songs', 5, 'duration', 'double', false),
+  ('artists', 1, 'artist_id', 'string', true),
+  ('artists', 2, 'name', 'string', false),
+  ('artists', 3, 'location', 'string', false),
+  ('artists', 4, 'latitude', 'double', false),
+  ('artists', 5, 'longitude', 'double', false),
+  ('time', 1, 'start_time', 'timestamp_ntz', true),
+  ('time', 2, 'hour', 'int', false),
+  ('time', 3, 'day', 'int', false),
+  ('time', 4, 'week', 'int', false),
+  ('time', 5, 'month', 'int', false),
+  ('time', 6, 'year', 'int', false),
+  ('time', 7, 'weekday', 'int', false)
+) AS t(table_name, position, column_name, data_type, is_key)"""
