@@ -219,6 +219,22 @@ def user_level_changes(log: DataFrame) -> DataFrame:
                           "source_file", "line_no")
 
 
+def listener_churn_by_month(log: DataFrame) -> DataFrame:
+    """Listeners per (year, month) of their last valid play, by the level of that play.
+
+    Listeners counted in the last month of the data may still return; earlier months count
+    listeners who have not played since. One aggregation per listener, combined map-side.
+    """
+    last = (distinct_valid_plays(log).where(F.col("ts").isNotNull())
+            .groupBy("user_id")
+            .agg(F.max_by(F.struct("ts", "level"), F.struct("ts", "source_file", "line_no"))
+                 .alias("last")))
+    t = epoch_ms_to_timestamp("last.ts")
+    return (last.groupBy(F.year(t).alias("year"), F.month(t).alias("month"),
+                         F.col("last.level").alias("level"))
+            .agg(F.count(F.lit(1)).alias("n_listeners")))
+
+
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -356,6 +372,10 @@ def user_level_changes_job(spark, data_dir: str) -> DataFrame:
     return user_level_changes(_feeds(spark, data_dir).listen_log)
 
 
+def listener_churn_by_month_job(spark, data_dir: str) -> DataFrame:
+    return listener_churn_by_month(_feeds(spark, data_dir).listen_log)
+
+
 def sessions_by_inactivity_gap_job(spark, data_dir: str) -> DataFrame:
     return sessions_by_inactivity_gap(_feeds(spark, data_dir).listen_log)
 
@@ -507,3 +527,11 @@ SELECT user_id, CAST(session_no AS INTEGER) AS session_no, epoch_ms(min(ts)) AS
        epoch_ms(max(ts)) AS ended_at, count(*) AS n_plays,
        count(DISTINCT sessionId) AS n_log_sessions
 FROM n GROUP BY ALL"""
+
+LISTENER_CHURN_BY_MONTH_SQL = f"""WITH {_DISTINCT_VALID_PLAYS},
+l AS (SELECT user_id, arg_max(ts, (ts, source_file, line_no)) AS ts,
+             arg_max_null(level, (ts, source_file, line_no)) AS level
+      FROM dvp WHERE ts IS NOT NULL GROUP BY user_id)
+SELECT CAST(year(epoch_ms(ts)) AS INTEGER) AS year, CAST(month(epoch_ms(ts)) AS INTEGER) AS month,
+       level, count(*) AS n_listeners
+FROM l GROUP BY ALL"""
