@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     inc = sub.add_parser("load-deliveries", help="load deliveries not loaded yet, in order")
     inc.add_argument("--data", required=True)
     inc.add_argument("--store", required=True)
-    inc.add_argument("--groups", type=int, default=8)
+    inc.add_argument("--groups", type=int, default=4)
     inc.add_argument("--max-groups", type=int, default=None)
     rep = sub.add_parser("report", help="run one named report and write it as Parquet")
     rep.add_argument("name")

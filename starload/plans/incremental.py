@@ -165,7 +165,7 @@ def _batch_bounds(arrivals: DataFrame, n_batches: int) -> list[int]:
 
 
 def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: DataFrame,
-                    log: DataFrame, n_batches: int = 8, max_batches: int | None = None) -> int:
+                    log: DataFrame, n_batches: int = 4, max_batches: int | None = None) -> int:
     """Load every delivery not loaded yet, in arrival order, in about ``n_batches`` groups.
 
     Resumes after the last recorded delivery. ``max_batches`` stops after that many groups
@@ -238,7 +238,7 @@ def incremental_file_load_job(spark, data_dir: str) -> DataFrame:
     return store.read("songplays")
 
 
-def restart_after_stop_job(spark, data_dir: str, n_batches: int = 8) -> DataFrame:
+def restart_after_stop_job(spark, data_dir: str, n_batches: int = 4) -> DataFrame:
     """Stops an incremental load half-way, resumes it from its own records, and reports
     rows and distinct keys of the final tables."""
     from ..session import new_run_dir
