@@ -23,8 +23,6 @@ the last recorded delivery.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,7 +187,7 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     for cut in cuts:
         group = group + (micros >= F.lit(cut)).cast("int")
     tagged = arrivals.withColumn("grp", group)
-    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    staging = store.new_staging_dir()
     tags = tagged.select("source_file", "arrival_id", "arrived_at", "grp")
     to_stage = {"deliveries": tagged, "songs": song_feed.join(tags, "source_file"),
                 "log": log.join(tags, "source_file")}
@@ -199,13 +197,16 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
         staged[name] = store.spark.read.schema(df.schema).parquet(f"{staging}/{name}")
     groups = [r.grp for r in staged["deliveries"].select("grp").distinct().orderBy("grp").collect()]
     applied = 0
-    for g in groups:
-        if max_batches is not None and applied >= max_batches:
-            break
-        part = {name: df.where(F.col("grp") == g).drop("grp") for name, df in staged.items()}
-        apply_rows(store, part["songs"], part["log"], part["deliveries"],
-                   note=f"delivery group {g} of {staging}")
-        applied += 1
+    try:
+        for g in groups:
+            if max_batches is not None and applied >= max_batches:
+                break
+            part = {name: df.where(F.col("grp") == g).drop("grp") for name, df in staged.items()}
+            apply_rows(store, part["songs"], part["log"], part["deliveries"],
+                       note=f"delivery group {g} of {staging}")
+            applied += 1
+    finally:
+        store.drop_staging_dir(staging)
     return applied
 
 

@@ -11,8 +11,9 @@ record, which gives what the loads need and nothing more:
 * the record of loaded feed deliveries lives in the same commits, so resuming is exact.
 
 Layout under ``root``: ``<table>/c=<commit id>/part-*.parquet`` for data and
-``_commits/part-*.parquet`` for the records, one small file per commit. The library never
-deletes files; superseded versions stay until an operator removes them. One writer per
+``_commits/part-*.parquet`` for the records, one small file per commit. Table files are
+never deleted; superseded versions stay until an operator removes them. Only intermediate
+files a run stages under ``_staging/`` are removed, by that same run. One writer per
 store at a time is assumed, as with any single-writer load.
 """
 
@@ -53,11 +54,26 @@ class TableStore:
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _exists(self, path: str) -> bool:
+    def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return p.getFileSystem(conf), p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return fs.exists(p)
+
+    def new_staging_dir(self) -> str:
+        """A fresh folder for intermediate files of one run; see :meth:`drop_staging_dir`."""
+        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+
+    def drop_staging_dir(self, path: str) -> None:
+        """Remove a folder made by :meth:`new_staging_dir` in this run; nothing else."""
+        if not path.startswith(f"{self.root}/_staging/"):
+            raise ValueError(f"not a staging folder of this store: {path}")
+        fs, p = self._fs_path(path)
+        fs.delete(p, True)
 
     def log(self) -> list:
         """All commit records, oldest first (driver-side metadata, one row per table change)."""

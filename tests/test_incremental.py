@@ -9,6 +9,7 @@ name too long at first.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pytest
@@ -153,3 +154,4 @@ def test_restart_resumes_without_loss_or_repeat(spark, scratch_dir):
     assert counts["time"] == (len(time_), len(time_))
     assert counts["users"] == (len(users), len(users))
     assert resumed.read("deliveries").count() == len(d)
+    assert os.listdir(f"{root}/_staging") == []
