@@ -79,3 +79,34 @@ def test_whole_log_cleaned_keeps_rows(spark, sf_small):
     changed = plain.join(cleaned.select("source_file", "line_no", F.col("song").alias("c")),
                          ["source_file", "line_no"]).where(F.col("song") != F.col("c"))
     assert changed.count() == 0
+
+
+def _python_cleaner(s):
+    import re
+    tags = "a|abbr|acronym|b|blockquote|code|em|i|li|ol|strong|ul"
+    s = re.sub(r"<!--.*?-->", "", s, flags=re.S)
+    s = re.sub(r"&(?![A-Za-z0-9]+;|#[0-9]+;|#x[0-9A-Fa-f]+;)", "&amp;", s)
+    s = s.replace("<", "&lt;").replace(">", "&gt;")
+    return re.sub(rf"&lt;(/?)({tags})&gt;", r"<\1\2>", s)
+
+
+def test_cleaner_agrees_three_ways_on_random_text(spark):
+    import random
+    rng = random.Random(5)
+    # Random fragments of markup, entities and text, made up for the test.
+    parts = ["&", "<", ">", ";", "#", "x", "1", "a", "b", "amp", "lt", "/", "!--", "--",
+             "<!--", "-->", "<b>", "</b>", "<i>", "<script>", "&amp;", "&#12;", "&#x1F;",
+             " ", "\n", "é", "ul", "em"]
+    values = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 12)))
+              for _ in range(400)]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.c for r in df.select(sanitize("s").alias("c")).collect()]
+    twice = [r.c for r in spark.createDataFrame([(g,) for g in got], "s string")
+             .select(sanitize("s").alias("c")).collect()]
+    con = duckdb.connect()
+    expr = sanitize_sql("s")
+    duck_out = [con.execute(f"SELECT {expr} FROM (SELECT ? AS s)", [v]).fetchone()[0]
+                for v in values]
+    assert got == [_python_cleaner(v) for v in values]
+    assert duck_out == got
+    assert twice == got
