@@ -235,6 +235,29 @@ def listener_churn_by_month(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_listeners")))
 
 
+UPGRADE_WINDOW_MS = 30 * 24 * 3600 * 1000
+
+
+def level_conversion_funnel(log: DataFrame, window_ms: int = UPGRADE_WINDOW_MS) -> DataFrame:
+    """Per month of a listener's first valid play: listeners, those whose first play was
+    free, and of those the ones with a paid play within ``window_ms`` after it.
+
+    Per-listener facts come from one aggregation combined map-side, so a listener with a
+    third of all plays costs one row per partition.
+    """
+    p = distinct_valid_plays(log).where(F.col("ts").isNotNull())
+    per_user = p.groupBy("user_id").agg(
+        F.min_by(F.struct("ts", "level"), F.struct("ts", "source_file", "line_no")).alias("f"),
+        F.min(F.when(F.col("level") == "paid", F.col("ts"))).alias("first_paid"))
+    starts_free = F.col("f.level") == "free"
+    upgraded = starts_free & (F.col("first_paid") - F.col("f.ts") <= window_ms)
+    t = epoch_ms_to_timestamp("f.ts")
+    return (per_user.groupBy(F.year(t).alias("year"), F.month(t).alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_listeners"),
+                 F.count(F.when(starts_free, 1)).alias("n_started_free"),
+                 F.count(F.when(upgraded, 1)).alias("n_upgraded_30d")))
+
+
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -372,6 +395,10 @@ def user_level_changes_job(spark, data_dir: str) -> DataFrame:
     return user_level_changes(_feeds(spark, data_dir).listen_log)
 
 
+def level_conversion_funnel_job(spark, data_dir: str) -> DataFrame:
+    return level_conversion_funnel(_feeds(spark, data_dir).listen_log)
+
+
 def listener_churn_by_month_job(spark, data_dir: str) -> DataFrame:
     return listener_churn_by_month(_feeds(spark, data_dir).listen_log)
 
@@ -535,3 +562,15 @@ l AS (SELECT user_id, arg_max(ts, (ts, source_file, line_no)) AS ts,
 SELECT CAST(year(epoch_ms(ts)) AS INTEGER) AS year, CAST(month(epoch_ms(ts)) AS INTEGER) AS month,
        level, count(*) AS n_listeners
 FROM l GROUP BY ALL"""
+
+LEVEL_CONVERSION_FUNNEL_SQL = f"""WITH {_DISTINCT_VALID_PLAYS},
+u AS (SELECT user_id, arg_min(ts, (ts, source_file, line_no)) AS first_ts,
+             arg_min_null(level, (ts, source_file, line_no)) AS first_level,
+             min(ts) FILTER (WHERE level = 'paid') AS first_paid
+      FROM dvp WHERE ts IS NOT NULL GROUP BY user_id)
+SELECT CAST(year(epoch_ms(first_ts)) AS INTEGER) AS year,
+       CAST(month(epoch_ms(first_ts)) AS INTEGER) AS month, count(*) AS n_listeners,
+       count(*) FILTER (WHERE first_level = 'free') AS n_started_free,
+       count(*) FILTER (WHERE first_level = 'free' AND first_paid - first_ts <= 2592000000)
+         AS n_upgraded_30d
+FROM u GROUP BY ALL"""
