@@ -258,6 +258,35 @@ def level_conversion_funnel(log: DataFrame, window_ms: int = UPGRADE_WINDOW_MS)
                  F.count(F.when(upgraded, 1)).alias("n_upgraded_30d")))
 
 
+SKIP_WINDOW_MS = 30 * 1000
+
+
+def song_skip_rate(log: DataFrame, window_ms: int = SKIP_WINDOW_MS) -> DataFrame:
+    """Per played (artist, song) as given: valid plays, plays skipped (the same listener's
+    next valid play starts within ``window_ms``) and the skipped share.
+
+    Each play learns its predecessor through the hour-bucketed previous-value operator, and a
+    predecessor less than ``window_ms`` earlier counts as skipped; no listener's plays are
+    ordered in a single task.
+    """
+    p = (distinct_valid_plays(log).where(F.col("ts").isNotNull())
+         .select("user_id", "ts", "source_file", "line_no", "artist", "song"))
+    me = p.withColumn("me", F.struct("ts", "artist", "song"))
+    hour = F.floor(F.col("ts") / F.lit(3_600_000))
+    with_prev = previous_value(me, ["user_id"], hour, ["ts", "source_file", "line_no"], "me",
+                               "prev")
+    skips = (with_prev.where(F.col("prev").isNotNull()
+                             & (F.col("ts") - F.col("prev.ts") < window_ms))
+             .groupBy(F.col("prev.artist").alias("artist"), F.col("prev.song").alias("song"))
+             .agg(F.count(F.lit(1)).alias("n_skipped")))
+    plays = p.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("n_plays"))
+    cond = plays["artist"].eqNullSafe(skips["artist"]) & plays["song"].eqNullSafe(skips["song"])
+    joined = plays.join(broadcast_if_small(skips), cond, "left")
+    return joined.select(plays["artist"], plays["song"], "n_plays",
+                         F.coalesce("n_skipped", F.lit(0)).alias("n_skipped"),
+                         (F.coalesce("n_skipped", F.lit(0)) / F.col("n_plays")).alias("skip_rate"))
+
+
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -395,6 +424,10 @@ def user_level_changes_job(spark, data_dir: str) -> DataFrame:
     return user_level_changes(_feeds(spark, data_dir).listen_log)
 
 
+def song_skip_rate_job(spark, data_dir: str) -> DataFrame:
+    return song_skip_rate(_feeds(spark, data_dir).listen_log)
+
+
 def level_conversion_funnel_job(spark, data_dir: str) -> DataFrame:
     return level_conversion_funnel(_feeds(spark, data_dir).listen_log)
 
@@ -574,3 +607,12 @@ SELECT CAST(year(epoch_ms(first_ts)) AS INTEGER) AS year,
        count(*) FILTER (WHERE first_level = 'free' AND first_paid - first_ts <= 2592000000)
          AS n_upgraded_30d
 FROM u GROUP BY ALL"""
+
+SONG_SKIP_RATE_SQL = f"""WITH {_DISTINCT_VALID_PLAYS},
+o AS (SELECT artist, song, ts,
+             lead(ts) OVER (PARTITION BY user_id ORDER BY ts, source_file, line_no) AS next_ts
+      FROM dvp WHERE ts IS NOT NULL)
+SELECT artist, song, count(*) AS n_plays,
+       count(*) FILTER (WHERE next_ts - ts < 30000) AS n_skipped,
+       count(*) FILTER (WHERE next_ts - ts < 30000) / count(*) AS skip_rate
+FROM o GROUP BY ALL"""
