@@ -96,3 +96,23 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_hot_user_dedup_is_limited_before_shuffle(spark, sf_small):
     text = Feeds(spark, sf_small).fact()._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_small_lookup_and_dimensions_are_broadcast(spark, sf_small):
+    fact_plan = _plan(star.fact_songplays_job(spark, sf_small))
+    assert "BroadcastHashJoin" in fact_plan
+    joined = analytics.star_join_job(spark, sf_small)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in plan
+
+
+def test_large_dimension_is_not_broadcast(spark):
+    from starload.operators.joins import broadcast_if_small
+    df = spark.range(50).withColumnRenamed("id", "k")
+    big = broadcast_if_small(df, max_rows=10)
+    small = broadcast_if_small(df, max_rows=100)
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = left.join(small, "k")._jdf.queryExecution().optimizedPlan().toString()
+    plain = left.join(big, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
