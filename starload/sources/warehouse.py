@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,9 +96,13 @@ class TableStore:
         rows = [(seq, t, cid, kind, int(n), note) for t, cid, kind, n in changes]
         if not rows:
             rows = [(seq, "", None, "mark", 0, note)]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._commits_path()))
-        self._log_cache = None
+        records = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(self._commits_path())
+        # The only writer knows what it just recorded: extend the cached log instead of
+        # reading every commit file again.
+        names = COMMIT_SCHEMA.fieldNames()
+        self._log_cache = sorted([*self.log(), *(Row(**dict(zip(names, r))) for r in rows)],
+                                 key=lambda r: (r.seq, r.table_name))
         return seq
 
     # -------------------------------------------------------------- reading
