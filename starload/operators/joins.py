@@ -1,25 +1,52 @@
-"""Join helpers: broadcast a dimension only when its size is proven small."""
+"""Join helpers: broadcast a side only when its size is proven small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import materialize
 
-# Largest side, in rows, that is broadcast to every executor. Dimension rows here are a few
-# hundred bytes at most, so this bounds a broadcast to roughly a hundred megabytes.
-BROADCAST_MAX_ROWS = 500_000
+# Largest side, in rows and in bytes, that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, T.StructType):
+            width = F.lit(16 + 8 * len(kind.elementType))
+        elif isinstance(kind.elementType, (T.StringType, T.BinaryType)):
+            text = F.array_join(value.cast("array<string>"), "")
+            return F.coalesce(F.octet_length(text) + 24 * F.size(value), F.lit(0)).cast("long") + 24
+        else:
+            width = F.lit(8)
+        return F.coalesce(F.size(value) * width, F.lit(0)).cast("long") + 24
+    return F.lit(8).cast("long")
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes in memory, from its actual values."""
+    total = F.lit(16).cast("long")
+    for field in df.schema.fields:
+        total = total + _value_bytes(df[field.name], field.dataType)
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df``, written once to the checkpoint folder, marked for broadcast if it is small.
 
-    The dimension is computed once and counted by that same job; at or under ``max_rows`` the
-    join ships it to every task and the large side is joined where it lies, with no shuffle,
-    so no hot key can overload a task. Above that Spark keeps its own choice: a shuffled join
-    with adaptive skew handling.
+    The side is computed once and measured by that same job; when it holds at most
+    ``max_rows`` rows and ``max_bytes`` bytes, the join ships it to every task and the large
+    side is joined where it lies, with no shuffle, so no hot key can overload a task. Above
+    that Spark keeps its own choice: a shuffled join with adaptive skew handling.
     """
     seen = Observation()
-    materialized = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return F.broadcast(materialized) if seen.get["rows"] <= max_rows else materialized
+    materialized = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                                          F.sum(row_bytes(df)).alias("bytes")))
+    small = seen.get["rows"] <= max_rows and (seen.get["bytes"] or 0) <= max_bytes
+    return F.broadcast(materialized) if small else materialized
