@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df``, written once to the checkpoint folder, marked for broadcast if it is small.
 
-    The side is computed once and measured by that same job; when it holds at most
-    ``max_rows`` rows and ``max_bytes`` bytes, the join ships it to every task and the large
-    side is joined where it lies, with no shuffle, so no hot key can overload a task. Above
-    that Spark keeps its own choice: a shuffled join with adaptive skew handling.
+    The side is computed once and then measured; when it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes, the join ships it to every task and the large side is joined where it
+    lies, with no shuffle, so no hot key can overload a task. Above that Spark keeps its own
+    choice: a shuffled join with adaptive skew handling.
     """
-    seen = Observation()
-    materialized = materialize(df.observe(seen, F.count(F.lit(1)).alias("rows"),
-                                          F.sum(row_bytes(df)).alias("bytes")))
-    small = seen.get["rows"] <= max_rows and (seen.get["bytes"] or 0) <= max_bytes
-    return F.broadcast(materialized) if small else materialized
+    side = materialize(df)
+    size = side.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(side)).alias("bytes")).first()
+    small = size.rows <= max_rows and (size.bytes or 0) <= max_bytes
+    return F.broadcast(side) if small else side
