@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from .tables import documents
 from .word_cache import WordCache, gather, split
+from .words import text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SLICE_BYTES = 8 << 20       # text encoded at once
 
 
 class RankQueue:
@@ -169,8 +171,11 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
     """The token ids of whole texts, without special tokens; null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        ids, counts = _coder(rank_file).words.encode(t.as_py() or "" for t in texts)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids)
+        coder, parts = _coder(rank_file), []
+        for lo, hi in text_slices(texts, SLICE_BYTES):
+            ids, counts = coder.words.encode(t.as_py() or "" for t in texts.slice(lo, hi - lo))
+            parts.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), ids))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
     return token_ids(text)
 
 

@@ -13,8 +13,8 @@ import regex
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 split = regex.compile(SPLIT).findall
 
-WORDS_KEPT = 1_000_000      # distinct words a Python worker remembers before it starts anew
-CHARS_KEPT = 32_000_000
+WORDS_KEPT = 400_000        # distinct words a Python worker remembers before it starts anew
+CHARS_KEPT = 16_000_000
 
 _wide_gap = re.compile(r"\s (?:\s|\Z)").search
 
