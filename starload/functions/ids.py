@@ -20,4 +20,3 @@ def valid_user_id(col: Column | str) -> Column:
     return F.when(uid != 0, uid)
 
 
-USER_ID_SQL = "TRY_CAST(trim(userId) AS INTEGER)"

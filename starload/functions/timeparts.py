@@ -17,10 +17,6 @@ def epoch_ms_to_timestamp(col: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", c, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
-def epoch_ms_to_date(col: Column | str) -> Column:
-    return F.to_date(epoch_ms_to_timestamp(col))
-
-
 def calendar_parts(start_time: Column | str) -> list[Column]:
     """hour, day of month, ISO week, month, calendar year and weekday (Monday 0 .. Sunday 6)."""
     c = F.col(start_time) if isinstance(start_time, str) else start_time

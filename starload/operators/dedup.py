@@ -25,8 +25,3 @@ def dedup_first(df: DataFrame, key: Sequence[str | Column],
     """
     w = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
-
-
-def distinct_on_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, any of them (``DISTINCT ON`` without an order)."""
-    return df.dropDuplicates(list(key))

@@ -382,15 +382,15 @@ def star_join_job(spark, data_dir: str) -> DataFrame:
 
 
 def plays_by_hour_and_weekday_job(spark, data_dir: str) -> DataFrame:
-    return plays_by_hour_and_weekday(_feeds(spark, data_dir).fact("strict"))
+    return plays_by_hour_and_weekday(star.first_plays(_feeds(spark, data_dir).listen_log))
 
 
 def plays_by_level_per_month_job(spark, data_dir: str) -> DataFrame:
-    return plays_by_level_per_month(_feeds(spark, data_dir).fact("strict"))
+    return plays_by_level_per_month(star.first_plays(_feeds(spark, data_dir).listen_log))
 
 
 def location_play_counts_job(spark, data_dir: str) -> DataFrame:
-    return location_play_counts(_feeds(spark, data_dir).fact("strict"))
+    return location_play_counts(star.first_plays(_feeds(spark, data_dir).listen_log))
 
 
 def songs_never_played_job(spark, data_dir: str) -> DataFrame:

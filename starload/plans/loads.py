@@ -293,7 +293,6 @@ def load_json_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _feeds(spark, data_dir)
     store = _store(spark, "load_json_table")
     store.create(["songs"])
-    store.append("songs", f.songs)
     return load_json_table(store, "songs", song_batch(f.feed_lines), ["song_id"],
                            SONGS.columns)
 

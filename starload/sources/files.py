@@ -19,7 +19,7 @@ def read_feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
     line_no, feed and line. A trailing newline does not make an extra line."""
     files = (spark.read.text(root, wholetext=True, recursiveFileLookup=True,
                              pathGlobFilter="*.json")
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
+             .select(_decoded(F.col("_metadata.file_path")).alias("path"), "value"))
     base = root.rstrip("/")
     rel = F.regexp_extract("path", r"^(?:file:)?(?:.*?)" + _escape(base.split(":", 1)[-1])
                            + r"/(.*)$", 1)
@@ -30,6 +30,11 @@ def read_feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
                         F.lit(feed).alias("feed"), "line")
 
 
+def _decoded(uri):
+    """The file name behind a URI: ``%20`` is a space, while a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _escape(text: str) -> str:
     return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
 

@@ -6,7 +6,7 @@ against the feed's fixed schema. Everything stays in JVM expressions: no Python
 Rules: lines that are empty or only white space are skipped. A line is valid when it is
 exactly one JSON object whose schema fields, where present and not null, have their JSON
 type: strings; integers (32- or 64-bit range); numbers (integer or fraction) for doubles;
-and, for ``userId``, a string or an integer kept as its decimal text. Unknown fields are
+and, for ``userId``, a string or an integer of any length kept as its decimal text. Unknown fields are
 ignored, a missing field or JSON null gives null, and a quoted number where a number is
 required makes the line invalid.
 """
@@ -51,7 +51,7 @@ def _field_ok(t: Column, kind: str, value: Column) -> Column:
     if kind == "string":
         ok = t == "STRING"
     elif kind == "id":
-        ok = (t == "STRING") | is_int
+        ok = (t == "STRING") | is_int | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
     elif kind == "double":
         ok = is_int | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
     else:
@@ -77,7 +77,10 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     as_struct = "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">"
     base = ["source_file", "line_no", "feed", "line"]
     rows = spread_small(lines.where((F.col("feed") == feed) & ~is_blank(F.col("line"))))
-    parsed = rows.select(*base, F.try_parse_json("line").alias("_v"))
+    # The parser stops at the end of the first value; inside another object the line must end
+    # where its value ends, so that text or brackets after it make the line invalid.
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("line"), F.lit("}")))
+    parsed = rows.select(*base, F.try_variant_get(whole, "$.v", "variant").alias("_v"))
     single_object = (F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
                      & F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("line"),
                                                                F.lit("]"))) == 1, F.lit(False)))

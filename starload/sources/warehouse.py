@@ -22,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,14 +157,9 @@ class TableStore:
         cid = uuid.uuid4().hex
         path = self._data_path(table, cid)
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if not count:
-            out.write.mode("errorifexists").parquet(path)
-            return cid, -1
-        # Counted by the write job itself: the metric is taken in its final stage, where each
-        # task's result is applied once, so retried tasks are not counted twice.
-        seen = Observation(f"rows-{cid}")
-        out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return cid, int(seen.get["rows"])
+        out.write.mode("errorifexists").parquet(path)
+        # Counting reads only the footers of the files just written.
+        return cid, self.spark.read.schema(schema).parquet(path).count() if count else -1
 
     def create(self, tables: Iterable[str]) -> None:
         """Make each table exist and be empty, in one commit."""

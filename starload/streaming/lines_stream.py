@@ -8,13 +8,15 @@ lands exactly once and a bad line never stops the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import LISTEN_LOG, SONG_FEED, TableSpec
+from ..session import new_run_dir
 from ..sources import json_lines
+from ..sources.tables import stream_table
 from ..sources.warehouse import TableStore
 
 STATUS = TableSpec("line_status", T.StructType([
@@ -83,3 +85,20 @@ def quarantine_query(store: TableStore, lines_stream: DataFrame, checkpoint_dir:
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def stream_quarantine_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line's status after streaming them all; bad lines are set aside."""
+    run = new_run_dir(spark, "stream_quarantine_lines")
+    store = lines_store(spark, f"{run}/tables")
+    quarantine_query(store, stream_table(spark, data_dir, "feed_lines"),
+                     f"{run}/checkpoint").awaitTermination()
+    return store.read("line_status")
+
+
+# Reference SQL (DuckDB) for the line status once the whole table has been read.
+STREAM_QUARANTINE_LINES_SQL = f"""
+SELECT source_file, line_no, feed,
+       CASE feed WHEN 'log' THEN {json_lines._valid_sql('log')}
+                 WHEN 'song' THEN {json_lines._valid_sql('song')} ELSE false END AS valid
+FROM feed_lines WHERE NOT regexp_matches(line, '^\\s*$')"""

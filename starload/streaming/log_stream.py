@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.ids import valid_user_id
 from ..functions.timeparts import epoch_ms_to_timestamp, file_date
+from ..session import new_run_dir
+from ..sources.tables import stream_table
 
 _WS = " \t\n\r\f\u000b"
 
@@ -81,3 +83,36 @@ def daily_plays(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("n_plays"), F.count(F.lit(1)).alias("n_users"),
         F.sum("n_late").cast("bigint").alias("n_late"))
+
+
+def stream_play_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play counts after streaming the whole listening log."""
+    run = new_run_dir(spark, "stream_play_counts")
+    play_counts_query(stream_table(spark, data_dir, "listen_log"), f"{run}/out",
+                      f"{run}/checkpoint").awaitTermination()
+    return play_counts(spark, f"{run}/out")
+
+
+def stream_daily_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays after streaming the whole listening log."""
+    run = new_run_dir(spark, "stream_daily_plays")
+    daily_plays_query(stream_table(spark, data_dir, "listen_log"), f"{run}/out",
+                      f"{run}/checkpoint").awaitTermination()
+    return daily_plays(spark, f"{run}/out")
+
+
+# Reference SQL (DuckDB) for the streamed results once the whole table has been read.
+STREAM_PLAY_COUNTS_SQL = """
+SELECT artist, song, count(*) AS n_plays, count(DISTINCT nullif(trim(userId), '')) AS n_listeners
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM listen_log WHERE page = 'NextSong')
+GROUP BY ALL"""
+
+STREAM_DAILY_PLAYS_SQL = """
+WITH v AS (SELECT DISTINCT ON (source_file, line_no) * FROM listen_log
+           WHERE page = 'NextSong' AND TRY_CAST(trim(userId) AS INTEGER) <> 0
+             AND ts IS NOT NULL)
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, count(*) AS n_plays,
+       count(DISTINCT TRY_CAST(trim(userId) AS INTEGER)) AS n_users,
+       count(*) FILTER (WHERE TRY_CAST(regexp_extract(source_file,
+           '(?:^|/)(\\d{4}-\\d{2}-\\d{2})[^/]*$', 1) AS DATE) > CAST(epoch_ms(ts) AS DATE)) AS n_late
+FROM v GROUP BY ALL"""

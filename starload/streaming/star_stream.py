@@ -11,7 +11,7 @@ skipped rather than applied twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,9 +44,11 @@ def log_to_star_query(store: TableStore, deliveries_stream: DataFrame, checkpoin
     return writer.start()
 
 
-def delivered_log_schema(log_schema: T.StructType) -> T.StructType:
-    return T.StructType([*log_schema.fields, T.StructField("arrival_id", T.LongType()),
-                         T.StructField("arrived_at", T.TimestampType())])
+def delivered_rows(spark: SparkSession, listing_dir: str, log: DataFrame) -> DataFrame:
+    """A stream of log rows, one micro-batch per file of the delivery listing.
 
-
-__all__ = ["log_to_star_query", "delivered_log_schema"]
+    Only the small listing is streamed; the rows of its log files are joined from ``log``.
+    """
+    listing = (spark.readStream.schema("arrival_id long, source_file string, arrived_at timestamp")
+               .option("maxFilesPerTrigger", 1).parquet(listing_dir))
+    return listing.join(log, "source_file").select(*log.columns, "arrival_id", "arrived_at")

@@ -10,6 +10,7 @@ from starload.plans.loads import delimited_round_trip
 from starload.plans.reports import list_feed_files
 from starload.schemas import FEED_LINES
 from starload.sources import json_lines
+from starload.sources.files import read_feed_lines
 from tests.feeds import arrivals
 
 # Raw lines below, including the broken ones, are made up for the test.
@@ -93,3 +94,25 @@ def test_feed_file_listing(spark):
     rows = list_feed_files(arr).collect()
     assert [(r.source_file, r.n_lines, r.n_deliveries) for r in rows] == [
         ("song_data/A/x.json", 2, 2)]
+
+
+def test_text_after_the_object_makes_a_line_invalid(spark):
+    # Broken lines made up for the test.
+    lines = ['{"song_id":"a"}', '{"song_id":"a"}]', '{"song_id":"a"}] more', '{"song_id":"a"}}',
+             '{"song_id":"a"},{"song_id":"b"}', ' {"song_id":"a"} ', '{"song_id":"a"},"w":1']
+    rows = spark.createDataFrame([("f.json", k, "song", line) for k, line in enumerate(lines)],
+                                 "source_file string, line_no int, feed string, line string")
+    assert [r.line_no for r in json_lines.scan_feed(rows, "song").orderBy("line_no").collect()] == [0, 5]
+
+
+def test_long_user_ids_keep_their_digits(spark):
+    rows = spark.createDataFrame([("f.json", 1, "log", '{"userId":12345678901234567890123}'),
+                                  ("f.json", 2, "log", '{"userId":7.5}')],
+                                 "source_file string, line_no int, feed string, line string")
+    assert [r.userId for r in json_lines.scan_feed(rows, "log").collect()] == ["12345678901234567890123"]
+
+
+def test_file_names_with_spaces_and_plus_signs(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "x+y z.json").write_text('{"song_id":"a"}\n')
+    assert [r.source_file for r in read_feed_lines(spark, str(tmp_path), "song").collect()] == ["a b/x+y z.json"]

@@ -18,23 +18,24 @@ KEYED = {"t": TableSpec("t", T.StructType([T.StructField("id", T.IntegerType()),
                                            T.StructField("bar", T.StringType())]), ("id",))}
 
 
-def test_null_keys_dropped_single_and_composite(spark):
-    df = spark.createDataFrame([("a", "b"), ("c", None)], "foo string, bar string")
-    assert drop_null_keys(df, ["foo"]).count() == 2
-    assert drop_null_keys(df, ["bar"]).count() == 1
-    assert drop_null_keys(df, ["foo", "bar"]).count() == 1
-
-
-def test_keyed_load_two_then_three(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir, KEYED)
-    store.create(["t"])
-    first = spark.createDataFrame([(1, "a", "x"), (2, "b", None)], "id int, foo string, bar string")
-    second = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (3, "c", "z")],
-                                   "id int, foo string, bar string")
-    store.append("t", new_keys(first, store.read("t"), ["id"]))
-    assert store.count("t") == 2
-    store.append("t", new_keys(second, store.read("t"), ["id"]))
-    assert store.count("t") == 3
+def test_rows_missing_any_part_of_a_key_are_dropped(spark):
+    plays = listen_log(spark, {"line_no": 1}, {"line_no": 2, "ts": None}, {"line_no": 3, "userId": None},
+                       {"line_no": 4, "ts": None, "userId": None})
+    kept = drop_null_keys(plays, ["ts", "userId"]).collect()
+    assert [r.line_no for r in kept] == [1]
+    assert sorted(r.line_no for r in drop_null_keys(plays, ["userId"]).collect()) == [1, 2]
+
+
+def test_only_new_composite_keys_are_appended_and_stored_rows_stay(spark, scratch_dir):
+    spec = TableSpec("seats", T._parse_datatype_string("hall string, seat int, guest string"), ("hall", "seat"))
+    store = TableStore(spark, scratch_dir, {"seats": spec})
+    store.create(["seats"])
+    store.append("seats", spark.createDataFrame([("north", 4, "Ida"), ("south", 4, "Bo")], spec.schema))
+    batch = spark.createDataFrame([("north", 4, "Max"), ("north", 5, "Una"), ("east", 4, None)], spec.schema)
+    assert store.append("seats", new_keys(batch, store.read("seats"), ["hall", "seat"])) == 2
+    assert {tuple(r) for r in store.read("seats").collect()} == {
+        ("north", 4, "Ida"), ("south", 4, "Bo"), ("north", 5, "Una"), ("east", 4, None)}
+    assert store.append("seats", batch.where("false")) == 0
 
 
 def test_repeated_insert_keeps_one_row_and_stored_wins(spark, scratch_dir):

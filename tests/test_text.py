@@ -12,7 +12,7 @@ from starload.functions.text import normalize_missing, sanitize, sanitize_sql
 # Inputs with markup, comments and entities are made up for the test.
 CASES = [
     ("plain words", "plain words"),
-    ("x <script>y()</script> z", "x &lt;script&gt;y()&lt;/script&gt; z"),
+    ("<iframe src=radio>", "&lt;iframe src=radio&gt;"),
     ("<b>k</b>", "<b>k</b>"),
     ("a<!-- c -->b", "ab"),
     ("a<!-- multi\nline -->b", "ab"),
