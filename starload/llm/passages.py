@@ -29,6 +29,7 @@ GRAM = 8
 
 ANCHORS = "doc_id long, anchor long, first int, last int"
 WINDOWS = "doc_id long, start int, hash long, check int"
+CUTS = "doc_id long, cuts array<struct<first:int,last:int>>"
 RESULT = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -100,8 +101,24 @@ def _hash_windows(size: int):
     return find
 
 
-def _cut(size: int):
-    """Leave out the words covered by the windows at the given starts."""
+def _merge(size: int):
+    """Join the windows at the given starts into the longest intervals of words to remove."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for starts in batch.column(1):
+                at = np.sort(starts.values.to_numpy())
+                new = np.flatnonzero(np.diff(at) > size) + 1
+                rows.append([{"first": int(a), "last": int(b) + size - 1} for a, b in
+                             zip(at[np.append(0, new)], at[np.append(new - 1, len(at) - 1)])])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
+                ["doc_id", "cuts"])
+    return merge
+
+
+def _cut():
+    """Leave out the words in the given intervals."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
@@ -111,12 +128,8 @@ def _cut(size: int):
                     found = (text.as_py() or "").encode().split()
                     total.append(len(found))
                     if spans.is_valid:
-                        edges = np.zeros(len(found) + 1, np.int32)
-                        starts = spans.values.to_numpy()
-                        np.add.at(edges, starts, 1)
-                        np.add.at(edges, starts + size, -1)
-                        keep = np.cumsum(edges[:-1]) == 0
-                        found = [w for w, k in zip(found, keep.tolist()) if k]
+                        for span in reversed(spans.as_py()):
+                            del found[span["first"]:span["last"] + 1]
                     removed.append(total[-1] - len(found))
                     kept.append(b" ".join(found))
                 yield pa.RecordBatch.from_arrays(
@@ -152,9 +165,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     cuts = (repeated_windows(docs, size).groupBy("doc_id")
-            .agg(F.collect_set("start").alias("starts")))
+            .agg(F.collect_set("start").alias("starts")).mapInArrow(_merge(size), CUTS))
     return (docs.join(broadcast_if_small(cuts), "doc_id", "left")
-            .select("doc_id", "text", "starts").mapInArrow(_cut(size), RESULT))
+            .select("doc_id", "text", "cuts").mapInArrow(_cut(), RESULT))
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
