@@ -16,12 +16,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import analytics, approx, feed_parsing, incremental, loads, reports, star
+from .plans import (analytics, approx, feed_parsing, incremental, load_reports, loads, reports,
+                    star)
 from .plans.feeds import Feeds
 from .session import configure
 from .sources.warehouse import TableStore
 
-REPORT_MODULES = (star, analytics, reports, approx, feed_parsing)
+REPORT_MODULES = (star, analytics, reports, load_reports, approx, feed_parsing)
 
 
 def report_jobs() -> dict:
