@@ -3,23 +3,27 @@
 A spaced seed is a hash of the words at fixed places of a short window; the places left out may
 hold any word. Several masks leave out different places, so a passage with scattered
 substitutions still has windows that some mask matches. Seeds of benchmark items are joined
-with those of all documents, and around each hit the whole item is laid against the document
-and compared word by word. Everything runs as DataFrame expressions.
+with those of all documents, and at each hit the item is laid against the document and compared
+word by word. Stretches that agree are added up, also across words inserted or left out between
+them, so a long part of an item is found as well. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
+from ..session import materialize
 from ..sources.tables import read_table
 from .tables import documents
 
 # 1: the word counts; 0: any word may stand there. Every mask starts and ends with 1.
 MASKS = ("11011011", "11101101", "10110111")
-SPAN = 8
+SHORTEST = 8              # words of an item that is searched for
 LEAST_SHARE = 0.6         # of an item's words that must agree in their places
+STRETCH = 13              # words of an item that are a leak without the rest of it
+DENSE = 5                 # equal words that make a stretch if they lie close enough
 
 
 def word_codes(text: Column | str) -> Column:
@@ -31,37 +35,69 @@ def word_codes(text: Column | str) -> Column:
 def _seeds(rows: DataFrame) -> DataFrame:
     """Every seed of ``codes``, with the place of its window."""
     def seed(mask: str) -> Column:
-        places = [F.col("codes")[F.col("at") + k] for k, on in enumerate(mask) if on == "1"]
-        return F.xxhash64(F.lit(mask), *places)
+        places = [F.get("codes", F.col("at") + k) for k, on in enumerate(mask) if on == "1"]
+        return F.when(F.col("at") + len(mask) <= F.size("codes"), F.xxhash64(F.lit(mask), *places))
 
-    windows = F.when(F.size("codes") >= SPAN, F.sequence(F.lit(0), F.size("codes") - SPAN))
+    least = min(map(len, MASKS))
+    windows = F.when(F.size("codes") >= least, F.sequence(F.lit(0), F.size("codes") - least))
     return (rows.withColumn("at", F.explode(windows))
             .withColumn("seed", F.explode(F.array(*map(seed, MASKS)))))
 
 
+def _stretches(least_share: float) -> Column:
+    """The item's places in stretches where any ``DENSE`` equal words in a row lie close enough.
+
+    They include the replaced words between them. A placement that agrees over the whole item
+    counts with all its equal words, however they are spread.
+    """
+    equal = F.col("equal")
+    starts = F.when(F.size(equal) >= DENSE, F.sequence(F.lit(0), F.size(equal) - DENSE)).otherwise(F.array().cast("array<int>"))
+    close = F.filter(starts, lambda k: (F.get(equal, k + DENSE - 1) - F.get(equal, k) + 1) * least_share <= DENSE)
+    dense = F.flatten(F.transform(close, lambda k: F.sequence(F.get(equal, k), F.get(equal, k + DENSE - 1))))
+    whole = F.when(F.size(equal) >= least_share * F.col("n_words"), equal).otherwise(F.array().cast("array<int>"))
+    return F.array_union(dense, whole)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Documents that hold benchmark items: doc_id, item_id, n_words and n_equal.
+    """Documents that hold benchmark items or long parts of them: doc_id, item_id, n_words and n_equal.
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored. A pair
-    is returned once, with the placement that has most equal words, if they are at least
-    ``least_share`` of the item's ``n_words``. Case and white space do not matter. An item under
-    eight words is too short to tell a leak from chance and is never found; null and empty
-    texts contain nothing, and equal items are each reported.
+    is returned once, if stretches of ``STRETCH`` or more of the item's ``n_words`` are found, or
+    ``least_share`` of all its words. In a stretch about ``least_share`` of the words must agree.
+    Stretches add up when words were inserted or left out between them, up to the item's length;
+    ``n_equal`` counts the item's words that agree in them. Case and white space do not matter.
+    An item under eight words is too short to tell a leak from chance and is never found; null
+    and empty texts contain nothing, and equal items are each reported.
     """
-    codes = items.select("item_id", word_codes("text").alias("codes"))
-    wanted = broadcast_if_small(_seeds(codes).select(
-        "seed", "item_id", F.col("at").alias("item_at"), F.col("codes").alias("item")))
-    found = _seeds(docs.select("doc_id", word_codes("text").alias("codes"))).join(wanted, "seed")
+    wanted = broadcast_if_small(items.select("item_id", word_codes("text").alias("codes"))
+                                .where(F.size("codes") >= SHORTEST)
+                                .withColumn("item", F.monotonically_increasing_id()))
+    seeds = broadcast_if_small(_seeds(wanted.select("item", "codes")).where("seed IS NOT NULL")
+                               .select("seed", "item", F.col("at").alias("item_at")))
+    found = (_seeds(docs.select("doc_id", word_codes("text").alias("codes"))).join(seeds, "seed")
+             .join(wanted.select("item", "item_id", F.col("codes").alias("words")), "item"))
     start = F.col("at") - F.col("item_at")
     # The document's words under the item; words before the document's start count as missing.
     under = F.concat(F.array_repeat(F.lit(None).cast("long"), F.greatest(-start, F.lit(0))),
-                     F.slice("codes", F.greatest(start, F.lit(0)) + 1, F.size("item")))
-    equal = F.size(F.filter(F.zip_with("item", under, lambda a, b: a == b), lambda same: same))
-    # The share is tested after the maximum: as part of the join it would keep Spark from
+                     F.slice("codes", F.greatest(start, F.lit(0)) + 1, F.size("words")))
+    same = F.zip_with("words", under, lambda a, b: a == b)
+    equal = F.array_compact(F.transform(same, lambda agrees, k: F.when(agrees, k)))
+    # Written once before anything is tested: a test would move into the join and keep Spark from
     # compiling seeds and join into one loop, and every window would carry a copy of its text.
-    return (found.select("doc_id", "item_id", F.size("item").alias("n_words"), equal.alias("n_equal"))
-            .groupBy("doc_id", "item_id", "n_words").agg(F.max("n_equal").alias("n_equal"))
-            .where(F.col("n_equal") >= least_share * F.col("n_words")))
+    placed = materialize(found.select("doc_id", "item", "item_id", F.size("words").alias("n_words"),
+                                      start.alias("start"), equal.alias("equal")).distinct())
+    # Placements whose starts differ by more than the item's length are separate finds.
+    pair = ["doc_id", "item", "item_id", "n_words"]
+    in_order = Window.partitionBy(*pair).orderBy("start")
+    apart = F.col("start") - F.lag("start").over(in_order) > F.col("n_words")
+    return (placed.withColumn("places", _stretches(least_share)).where(F.size("places") > 0)
+            .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+            .withColumn("find", F.sum("apart").over(in_order))
+            .select(*pair, "find", "equal", F.explode("places").alias("place"))
+            .groupBy(*pair, "find", "place").agg(F.max(F.array_contains("equal", F.col("place"))).alias("same"))
+            .groupBy(*pair, "find").agg(F.count("*").alias("n_places"), F.count_if("same").cast("int").alias("n_equal"))
+            .where((F.col("n_places") >= STRETCH) | (F.col("n_equal") >= least_share * F.col("n_words")))
+            .groupBy(*pair).agg(F.max("n_equal").alias("n_equal")).drop("item"))
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:

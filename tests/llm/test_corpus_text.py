@@ -117,6 +117,19 @@ def test_leaks_survive_replaced_words(spark):
     assert got == {(1, 7, 20, 20), (2, 7, 20, 17)}
 
 
+def test_leaks_of_parts_and_of_shifted_copies(spark):
+    item = [f"b{k}" for k in range(59)]
+    short = [f"s{k}" for k in range(16)]
+    around = lambda words: "some text before " + " ".join(words) + " and some text after it"
+    docs = spark.createDataFrame([
+        (1, around(item[10:40])), (2, around(item[:30] + ["inserted"] + item[30:])), (3, around(item[:29] + item[30:])),
+        (4, around(short[:8] + ["inserted"] + short[8:])), (5, around(item[20:28])),
+        (6, around(short[:8] + ["far"] * 200 + short[8:]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in leaks.find_leaks(docs, items).collect()}
+    assert got == {(1, 1, 59, 30), (2, 1, 59, 59), (3, 1, 59, 58), (4, 2, 16, 16)}
+
+
 def test_secrets_and_masks(spark):
     # All credentials here are made up for the test.
     key, random_key = "AKIA" + "ABCD1234" * 2, "q7Zp2LxV9tRb4KmW8sYd3NfG"
