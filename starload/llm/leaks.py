@@ -19,7 +19,8 @@ from ..sources.tables import read_table
 from .tables import documents
 
 # 1: the word counts; 0: any word may stand there. Every mask starts and ends with 1.
-MASKS = ("11011011", "11101101", "10110111")
+# With four words to agree, chosen for most finds where up to 40 % of 13 to 20 words are replaced.
+MASKS = ("11101", "1010011", "100111", "10001011", "1101001", "1111")
 SHORTEST = 8              # words of an item that is searched for
 LEAST_SHARE = 0.6         # of an item's words that must agree in their places
 STRETCH = 13              # words of an item that are a leak without the rest of it

@@ -130,6 +130,24 @@ def test_leaks_of_parts_and_of_shifted_copies(spark):
     assert got == {(1, 1, 59, 30), (2, 1, 59, 59), (3, 1, 59, 58), (4, 2, 16, 16)}
 
 
+def test_leaks_are_recalled_with_up_to_two_fifths_of_the_words_replaced(spark):
+    rng = random.Random(9)
+    items, docs = [], []
+    for k in range(900):
+        n, share = (16, 20, 59)[k % 3], (0.1, 0.25, 0.4)[k // 3 % 3]
+        item = [f"i{k}w{j}" for j in range(n)]
+        gone = set(range(3, n, 4)) if k % 10 == 0 else set(rng.sample(range(n), int(share * n)))
+        items.append((k, " ".join(item)))
+        docs.append((k, "before it " + " ".join("other" if j in gone else w for j, w in enumerate(item)), n - len(gone)))
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string, n long"),
+                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = {(k, k) for k, _, same in docs if same >= 0.6 * len(items[k][1].split())}
+    got = {(r.doc_id, r.item_id) for r in found}
+    assert len(want) == 900 and got <= want
+    assert {(k, k) for k in range(0, 900, 10)} <= got          # every fourth word replaced
+    assert len(got) >= 0.995 * len(want)
+
+
 def test_secrets_and_masks(spark):
     # All credentials here are made up for the test.
     key, random_key = "AKIA" + "ABCD1234" * 2, "q7Zp2LxV9tRb4KmW8sYd3NfG"
