@@ -29,18 +29,44 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes, narrowest first, with the least entropy in bits of a random window.
 CLASSES = ((re.compile(r"[0-9a-fA-F-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.7),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
-# Harmless strings that look random: UUIDs, alphabets and digit runs, placeholders, file paths.
-ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(0123456789|abcdefghij|example|placeholder|xxxx).*"
-                     r"|/?([a-z0-9_-]+/)+[a-z0-9_-]*", re.IGNORECASE | re.ASCII)
+# Harmless strings that look random: UUIDs, alphabets and digit runs, placeholders.
+ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(0123456789|abcdefghij|example|placeholder|xxxx).*",
+                     re.IGNORECASE | re.ASCII)
+# A file path may hold a key, and a key may look like a path, so only its word-like parts are harmless.
+PATH = re.compile(r"/?([A-Za-z0-9_-]+/)+[A-Za-z0-9_-]*")
+# Atomic groups: a long part that fails at its end is not tried again in other ways.
+_word = r"(?>(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)++[0-9]{0,4}+|[A-Za-z]?[0-9]++|[A-Za-z])"
+WORDS = re.compile(rf"[_-]*+{_word}(?:[_-]++{_word})*+[_-]*+")
+LEAST_WORD = 5            # characters; a shorter part between random ones belongs to them
 
 _weight = [0.0] + [k * log2(k) for k in range(1, WINDOW + 1)]
 _spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _unlike_words(path: str) -> list[tuple[int, str]]:
+    """Start and text of the stretches of a path that are left between its word-like parts."""
+    found, start, at, odd = [], 0, 0, False
+    for part in path.split("/"):
+        harmless = WORDS.fullmatch(part) or ALLOWED.fullmatch(part)
+        if harmless and len(part) >= LEAST_WORD:
+            if odd:
+                found.append((start, path[start:at - 1]))
+            start, odd = at + len(part) + 1, False
+        elif part and not harmless:
+            odd = True
+        at += len(part) + 1
+    return found + [(start, path[start:])] if odd else found
+
+
 def random_spans(string: str) -> list[tuple[int, int]]:
-    """Stretches of ``string`` covered by windows of high entropy."""
-    if (ALLOWED.fullmatch(string) or not any(c.isdigit() for c in string)
-            or not any(c.isalpha() for c in string)):
+    """Stretches of ``string`` covered by windows of high entropy, without its harmless parts."""
+    if PATH.fullmatch(string):
+        return [(at + a, at + b) for at, rest in _unlike_words(string) for a, b in _random_windows(rest)]
+    return [] if ALLOWED.fullmatch(string) else _random_windows(string)
+
+
+def _random_windows(string: str) -> list[tuple[int, int]]:
+    if len(string) < WINDOW or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):
         return []
     least = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
     counts = dict.fromkeys(string, 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import string
 
 import pytest
 
@@ -161,6 +162,18 @@ def test_secrets_and_masks(spark):
     assert masked[1:] == [None, "", "clean"] and key not in masked[0] and random_key not in masked[0]
 
 
+def test_random_keys_with_slashes_are_no_paths():
+    # All keys and addresses here are made up for the test.
+    rng = random.Random(4)
+    keys = ["".join(rng.choice(string.ascii_letters + string.digits + "+/") for _ in range(40)) for _ in range(3000)]
+    assert sum(not secrets.secret_spans(f"aws_secret_access_key = {k}") for k in keys) <= 0.005 * len(keys)
+    hook = "https://hooks.test/services/incoming/q7Zp2LxV9tRb4KmW8sYd3NfG"
+    assert [hook[a:b] for _, a, b in secrets.secret_spans(hook)] == ["q7Zp2LxV9tRb4KmW8sYd3NfG"]
+    for path in ("/usr/lib/x86_64-linux-gnu/libpython3/site-packages", "blog/2024/01/15/how-to-do-5-things-in-2024/",
+                 "files/123e4567-e89b-12d3-a456-426614174000/raw", "home/user1/my-App_v2/MainWindowController2/index"):
+        assert not secrets.secret_spans(path)
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ven", "sul"]) for _ in range(3))
