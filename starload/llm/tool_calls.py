@@ -14,32 +14,59 @@ from ..operators.joins import broadcast_if_small
 from ..session import materialize
 
 
+def _chain_starts(links: DataFrame) -> DataFrame:
+    """For calls that build on one other: the call ``start`` where their chain leaves ``links``,
+    and how many calls ``back`` it is. Calls whose chain ends in a circle are left out.
+
+    Each round doubles the distance that is followed, so rounds grow with the logarithm of a chain.
+    """
+    links = materialize(links)
+    longest = links.groupBy("conv_id").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+    for _ in range(longest.bit_length() + 1):
+        onward = links.select("conv_id", F.col("call_id").alias("start"), F.col("start").alias("next"),
+                              F.col("back").alias("more"))
+        links = materialize(links.join(onward, ["conv_id", "start"], "left").select(
+            "conv_id", "call_id", F.coalesce("next", "start").alias("start"),
+            (F.col("back") + F.coalesce("more", F.lit(0))).alias("back"), F.col("next").isNotNull().alias("open")))
+        if links.where("open").isEmpty():
+            break
+    return links.where("NOT open").drop("open") if longest else links
+
+
 def call_steps(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``step``: 0 for calls that build on none, else one more than
     the latest call they build on. Calls in a circle, or after one, have no step.
 
-    Each round places the calls whose last missing predecessor was placed in the round before,
-    so the number of rounds is the longest chain of calls.
+    Chains of calls that build on one other are followed in leaps. Each further round places the
+    calls that build on several, once all of these are placed.
     """
     key = ["conv_id", "call_id"]
     needs = calls.select(*key, F.explode("after").alias("needed")).distinct()
     known = calls.select("conv_id", F.col("call_id").alias("needed")).distinct()
     needs = materialize(needs.join(known, ["conv_id", "needed"]))     # unknown ids hold up no call
-    missing = needs.groupBy(*key).agg(F.count("*").alias("missing"))
-    ready = calls.select(*key).distinct().join(missing, key, "left_anti").withColumn("step", F.lit(0))
-    placed = newest = materialize(ready)
-    waiting = materialize(missing)
-    step = 0
-    while not newest.isEmpty():
-        step += 1
-        met = (needs.join(newest.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"])
-               .groupBy(*key).agg(F.count("*").alias("met")))
-        waiting = materialize(waiting.join(met, key, "left")
-                              .select(*key, (F.col("missing") - F.coalesce("met", F.lit(0))).alias("missing")))
-        newest = waiting.where("missing = 0").select(*key, F.lit(step).alias("step"))
-        placed = placed.union(newest)
-        waiting = waiting.where("missing > 0")
-    return placed
+    missing = needs.groupBy(*key).agg(F.count("*").alias("missing"), F.min("needed").alias("start"))
+    chains = _chain_starts(missing.where("missing = 1").select(*key, "start", F.lit(1).alias("back")))
+    placed = newest = materialize(calls.select(*key).distinct().join(missing, key, "left_anti")
+                                  .withColumn("step", F.lit(0)))
+    waiting = materialize(missing.where("missing > 1").select(*key, "missing", F.lit(0).alias("step")))
+    if not waiting.isEmpty():
+        ends = chains.select("conv_id", F.col("call_id").alias("needed"), "start", "back")
+        needs = materialize(needs.join(waiting, key, "left_semi").join(ends, ["conv_id", "needed"], "left")
+                            .select(*key, F.coalesce("start", "needed").alias("start"),
+                                    (F.coalesce("back", F.lit(0)) + 1).alias("back")))
+        while not newest.isEmpty():
+            met = (needs.join(newest.select("conv_id", F.col("call_id").alias("start"), F.col("step").alias("at")),
+                              ["conv_id", "start"])
+                   .groupBy(*key).agg(F.count("*").alias("met"), F.max(F.col("at") + F.col("back")).alias("least")))
+            waiting = materialize(waiting.join(met, key, "left").select(
+                *key, (F.col("missing") - F.coalesce("met", F.lit(0))).alias("missing"),
+                F.greatest("step", "least").alias("step")))
+            newest = waiting.where("missing = 0").select(*key, "step")
+            placed = placed.union(newest)
+            waiting = waiting.where("missing > 0")
+    starts = placed.select("conv_id", F.col("call_id").alias("start"), "step")
+    return placed.union(chains.join(starts, ["conv_id", "start"])
+                        .select(*key, (F.col("step") + F.col("back")).alias("step")))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starload.llm import neighbours, shards, tool_calls
+from starload.session import materialize
 
 
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
@@ -61,3 +62,15 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert got[1, "c"].problems == ["missing y", "type of x", "unknown z"]
     assert got[1, "d"].problems == ["arguments", "circular", "no result", "unknown tool"]
     assert json.loads(got[2, "a"].record)["arguments"] is None
+
+
+def test_steps_of_long_chains_take_few_rounds(spark, monkeypatch):
+    # The calls are made up for the test: a chain of 60, one that joins two parts of it, and a circle.
+    after = {f"c{k}": [f"c{k - 1}"] if k else [] for k in range(60)}
+    after |= {"join": ["c59", "c3"], "end": ["join"], "x": ["y"], "y": ["x"], "z": ["x"], "both": ["z", "c0"]}
+    written = []
+    monkeypatch.setattr(tool_calls, "materialize", lambda df: written.append(1) or materialize(df))
+    calls = spark.createDataFrame([(1, k, v) for k, v in after.items()], "conv_id long, call_id string, after array<string>")
+    got = {r.call_id: r.step for r in tool_calls.call_steps(calls).collect()}
+    assert got == {f"c{k}": k for k in range(60)} | {"join": 60, "end": 61}
+    assert len(written) < 20
