@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from runtime sizes,
 # splits skewed join partitions (popular songs, the unmatched group) and coalesces small
-# shuffle partitions. No job depends on the session time zone: event times are zone-less.
+# shuffle partitions. Batches sent to Python are bounded in bytes, as ten thousand long texts
+# would fill a worker's memory. No job depends on the session time zone: event times are zone-less.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
