@@ -18,11 +18,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.tables import read_table
 from .tables import documents
 
 EXAMPLES = 4000            # labelled texts per class that a model is fitted on, at most
-EXAMPLE_CHARS = 4000       # characters taken of each, from a place given by its id's hash
 DICTIONARY_BYTES = 110_000
 PIECE = 1024               # bytes compressed at once
 LEVEL = 3
@@ -71,20 +71,39 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(float(v) for v in w)
 
 
-def fit_quality(labelled: DataFrame, examples: int = EXAMPLES) -> QualityModel:
-    """Fit a model on ``labelled`` (doc_id, text, quality 0 or 1).
+def _examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[dict[int, list[str]], dict[int, int]]:
+    """Whole texts of up to ``most`` documents per label, in the order of their ids' hashes, and all counts.
 
-    Only a bounded sample reaches the driver: up to ``examples`` texts per class in the order
-    of their ids' hashes, and of each up to ``EXAMPLE_CHARS`` characters. Half of it builds the
-    dictionaries and half fits the curve. A class without text leaves every score at the share
-    of good labels. Null texts and other labels are ignored.
+    The documents are chosen by their ids alone, so that only the chosen texts are moved.
     """
-    place = F.xxhash64("doc_id")
-    spare = F.greatest(F.length("text") - EXAMPLE_CHARS, F.lit(1))
-    part = F.substring("text", (F.pmod(place, spare) + 1).cast("int"), F.lit(EXAMPLE_CHARS))
-    sample = {label: [r.part for r in labelled.where((F.col("quality") == label) & (F.length("text") > 0))
-                      .select(place.alias("place"), part.alias("part"))
-                      .orderBy("place", "part").limit(examples).collect()] for label in (0, 1)}
+    labels = materialize(labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+                         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
+                         .join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("place", F.xxhash64("doc_id")))
+    totals = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    chosen = []
+    for label, total in totals.items():
+        # The first hashes lie below a share of all hashes; a margin makes up for their uneven spread.
+        share = min(1.0, 1.5 * (most + 50) / total)
+        first = labels.where((F.col("quality") == label) & (F.col("place") <= min(int((2 * share - 1) * 2 ** 63), 2 ** 63 - 1)))
+        chosen.append(first.orderBy("place", "doc_id").limit(most))
+    if not chosen:
+        return {0: [], 1: []}, totals
+    ids = chosen[0] if len(chosen) == 1 else chosen[0].union(chosen[1])
+    found = (docs.join(F.broadcast(ids), "doc_id").where(F.length("text") > 0)
+             .groupBy("quality", "place", "doc_id").agg(F.min("text").alias("text")).collect())
+    found.sort(key=lambda r: (r.place, r.doc_id))
+    return {label: [r.text for r in found if r.quality == label] for label in (0, 1)}, totals
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> QualityModel:
+    """Fit a model on the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) covers.
+
+    Only a bounded sample is used and reaches the driver: the whole texts of up to ``examples``
+    documents per class. Half of it builds the dictionaries and half fits the curve. A class
+    without text leaves every score at the share of good labels. Null and empty texts, null ids
+    and other labels are ignored; of rows that share an id, one counts.
+    """
+    sample, totals = _examples(docs.select("doc_id", "text"), labels.select("doc_id", "quality"), examples)
     n_bad, n_good = len(sample[0]), len(sample[1])
     dictionaries = []
     for label in (1, 0):
@@ -96,7 +115,6 @@ def fit_quality(labelled: DataFrame, examples: int = EXAMPLES) -> QualityModel:
     if n_bad < 2 or n_good < 2:
         return QualityModel(*dictionaries, (float(np.log((n_good + 1) / (n_bad + 1))), 0.0, 0.0))
     # The curve sees the classes as often as they occur, not as they were sampled.
-    totals = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
     rest = [(t, label) for label in (0, 1) for t in sample[label][1::2]]
     x = np.array([_features(t, *dictionaries) for t, _ in rest])
     y = np.array([label for _, label in rest], float)
@@ -119,16 +137,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality labels, without the held-out fifth."""
-    labels = labels.select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels of documents that are not held out."""
+    return labels.where(~held_out(F.col("doc_id")))
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document; a fifth is held out from fitting to measure accuracy."""
+    """Quality score of every document; a fifth is held out from fitting to measure accuracy.
+
+    Null and empty texts get the score of a text that tells nothing.
+    """
     docs = documents(spark, data_dir)
-    model = fit_quality(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+    model = fit_quality(docs, training_labels(read_table(spark, data_dir, "labels")))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         quality_score("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))

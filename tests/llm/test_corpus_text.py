@@ -179,7 +179,7 @@ def test_quality_on_held_out_text(spark):
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ven", "sul"]) for _ in range(3))
     rows = [(k, " ".join(word() + ("" if k % 3 else "$$$") for _ in range(60)), int(k % 3 > 0)) for k in range(400)]
     df = spark.createDataFrame(rows + [(900, None, 1), (901, "", 0)], "doc_id long, text string, quality int")
-    model = quality.fit_quality(df.where("doc_id < 300 OR doc_id > 800"))
+    model = quality.fit_quality(df, df.where("doc_id < 300 OR doc_id > 800"), examples=100)
     got = df.select("doc_id", "quality", quality.quality_score("text", model).alias("score")).collect()
     assert all(0 <= r.score <= 1 for r in got)
     held = [r for r in got if 300 <= r.doc_id < 800]
