@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from starload.llm.byte_pairs import decode, encode, read_ranks
 from starload.llm.leaks import find_leaks
-from starload.llm.quality import ACCEPTED, fit_quality, labelled_documents, quality_score
+from starload.llm.quality import ACCEPTED, fit_quality, quality_score, training_labels
 from starload.llm.secrets import mask_secrets
 from starload.llm.similar import similar_documents
 from starload.operators.joins import broadcast_if_small
-from starload.session import new_run_dir
+from starload.session import configure, new_run_dir
 from starload.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts get the score of a text that tells nothing, so they follow the share
     of good labels.
     """
-    model = fit_quality(labelled_documents(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_quality(docs, training_labels(read_table(configure(spark), sf_dir, "labels")))
     return docs.where(quality_score("text", model) >= ACCEPTED)
 
 
@@ -35,6 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without words or without an id are in no group and stay; rows that share an id
     share its fate.
     """
+    configure(spark)
     copies = similar_documents(docs).where("NOT kept").select("doc_id").distinct()
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
@@ -47,6 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in the texts; every document stays, and ``n_chars`` follows its text."""
+    configure(spark)
     masked = docs.withColumn("text", mask_secrets("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
@@ -56,6 +58,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text counts as an empty one and has no ids.
     """
+    configure(spark)
     ranks = read_ranks()
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return (docs.select("doc_id", "lang", "source", text.alias("bytes"), encode("text", ranks).alias("ids"))
