@@ -1,6 +1,7 @@
 """Command line: run a load or a report over a folder of input tables.
 
     python -m starload run-etl --data DIR --store DIR
+    python -m starload load-json --songs DIR --logs DIR --store DIR [--match RULE] [--levels POLICY]
     python -m starload load-deliveries --data DIR --store DIR [--groups N] [--max-groups K]
     python -m starload report NAME --data DIR --out DIR
     python -m starload list
@@ -16,13 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import (analytics, approx, feed_parsing, incremental, load_reports, loads, reports,
-                    star)
+from .plans import (analytics, approx, feed_parsing, folders, incremental, load_reports, loads,
+                    maintenance, reports, star)
 from .plans.feeds import Feeds
 from .session import configure
 from .sources.warehouse import TableStore
 
-REPORT_MODULES = (star, analytics, reports, load_reports, approx, feed_parsing)
+REPORT_MODULES = (star, analytics, reports, load_reports, approx, feed_parsing, maintenance)
 
 
 def report_jobs() -> dict:
@@ -42,6 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     etl = sub.add_parser("run-etl", help="empty the star tables and load catalog then log")
     etl.add_argument("--data", required=True)
     etl.add_argument("--store", required=True)
+    raw = sub.add_parser("load-json", help="empty the star tables and load folders of JSON files")
+    raw.add_argument("--songs", required=True)
+    raw.add_argument("--logs", required=True)
+    raw.add_argument("--store", required=True)
+    raw.add_argument("--match", choices=star.MATCH_RULES, default="strict")
+    raw.add_argument("--levels", choices=star.LEVEL_POLICIES, default="first")
     inc = sub.add_parser("load-deliveries", help="load deliveries not loaded yet, in order")
     inc.add_argument("--data", required=True)
     inc.add_argument("--store", required=True)
@@ -62,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
         f = Feeds(spark, args.data)
         counts = loads.run_etl(TableStore(spark, args.store), f.song_feed, f.listen_log)
         print(counts)
+    elif args.command == "load-json":
+        print(folders.load_json_folders(spark, TableStore(spark, args.store), args.songs, args.logs,
+                                        args.match, args.levels))
     elif args.command == "load-deliveries":
         f = Feeds(spark, args.data)
         store = incremental.incremental_store(spark, args.store)

@@ -23,25 +23,27 @@ def write_quarantine(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def scan_with_quarantine(spark: SparkSession, lines: DataFrame, feed: str,
-                         quarantine_path: str) -> DataFrame:
-    """Typed valid rows of ``feed``; its invalid lines go to ``quarantine_path`` first."""
-    (json_lines.parse_lines(lines, feed).where(~F.col("valid"))
-     .select("source_file", "line_no", "feed", "line")
-     .write.mode("append").parquet(quarantine_path))
-    return json_lines.scan_feed(lines, feed)
+def scan_with_quarantine(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, bad lines) of ``feed`` from one parse: typed valid rows, and invalid lines unchanged."""
+    parsed = json_lines.parse_lines(lines, feed)
+    bad = parsed.where(~F.col("valid")).select("source_file", "line_no", "feed", "line")
+    return parsed.where("valid").select(json_lines.FEEDS[feed][1].names), bad
+
+
+def _scan_job(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    rows, bad = scan_with_quarantine(read_table(spark, data_dir, "feed_lines"), feed)
+    bad.write.parquet(new_run_dir(spark, f"quarantine-{feed}"))
+    return rows
 
 
 def scan_log_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed log rows from raw lines; invalid ones are written to a quarantine table."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return scan_with_quarantine(spark, lines, "log", new_run_dir(spark, "quarantine-log"))
+    return _scan_job(spark, data_dir, "log")
 
 
 def scan_song_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog rows from raw lines; invalid ones are written to a quarantine table."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return scan_with_quarantine(spark, lines, "song", new_run_dir(spark, "quarantine-song"))
+    return _scan_job(spark, data_dir, "song")
 
 
 def quarantine_bad_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ one-at-a-time result:
   smallest song_id.
 
 Every group commits its rows in all tables and its delivery records in one commit, so a stop
-at any point leaves the tables as of the last complete group, and a restart resumes after
-the last recorded delivery.
+at any point leaves the tables as of the last complete group, and a restart loads the
+deliveries that no group has recorded.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from ..sources.warehouse import TableStore
 from . import star
 
 DELIVERY_KEY = ("arrived_at", "arrival_id")
+DELIVERY_COLUMNS = ("arrival_id", "source_file", "arrived_at")
 INCREMENTAL_TABLES = (*STAR_TABLES, "deliveries")
 
 
@@ -78,10 +79,10 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     order = ("dkey", "line_no")
 
     # Catalog: first row per (file, id) by line, length check, then first by delivery.
-    songs, songs_rejected = star.songs_with_rejects(srows, within=("source_file",),
-                                                    order=("line_no",), keep=order)
-    artists, artists_rejected = star.artists_with_rejects(srows, within=("source_file",),
-                                                          order=("line_no",), keep=order)
+    songs, songs_rejected = star.split_rejected(
+        star.checked_songs(srows, within=("source_file",), order=("line_no",), keep=order))
+    artists, artists_rejected = star.split_rejected(
+        star.checked_artists(srows, within=("source_file",), order=("line_no",), keep=order))
     stored_songs, stored_artists = store.read("songs"), store.read("artists")
     new_songs = materialize(new_keys(dedup_first(songs, ["song_id"], order), stored_songs,
                                      ["song_id"]))
@@ -113,12 +114,11 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     time_rows = star.dim_time(lrows)
     # Every fact and time key of the group lies in the time range of its plays.
     bounds = time_bounds(time_rows, "start_time")
-    fresh = new_keys(first, store.read("songplays"), ["start_time", "user_id"],
-                     time_key="start_time", bounds=bounds)
-    fp = fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
+    fresh = new_keys(first, store.read("songplays", bounds), ["start_time", "user_id"])
+    fp = materialize(fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
                       F.col("sessionId").alias("session_id"), clean("location").alias("location"),
                       clean("userAgent").alias("user_agent"), sanitize("song").alias("p_song"),
-                      F.col("length").alias("p_length"), sanitize("artist").alias("p_artist"))
+                      F.col("length").alias("p_length"), sanitize("artist").alias("p_artist")))
     cond = ((F.col("p_song") == F.col("c_song")) & (F.col("p_length") == F.col("c_length"))
             & (F.col("p_artist") == F.col("c_artist"))
             & (F.col("c_av").isNull() | (F.col("c_av") < F.col("dkey"))))
@@ -131,11 +131,15 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
                     F.col("m.artist_id").alias("artist_id"), "session_id", "location",
                     "user_agent"))
 
-    time_rows = new_keys(time_rows, store.read("time"), ["start_time"], time_key="start_time",
-                         bounds=bounds)
+    time_rows = new_keys(time_rows, store.read("time", bounds), ["start_time"])
     users = new_keys(star.dim_users(lrows, "first", order=order), store.read("users"),
                      ["user_id"])
 
+    added = [rows.groupBy(F.col("dkey.arrival_id").alias("arrival_id")).agg(F.count("*").alias(name))
+             for rows, name in ((new_songs, "n_songs_added"), (fp, "n_plays_added"))]
+    delivered = (delivered.join(added[0], "arrival_id", "left").join(added[1], "arrival_id", "left")
+                 .fillna(0, ["n_songs_added", "n_plays_added"]))
+
     changes, inserted = [], {}
     for table, rows in (("songs", new_songs.select(*SONGS.columns)),
                         ("artists", new_artists.select(*ARTISTS.columns)),
@@ -144,7 +148,8 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
                         ("rejected_songs", songs_rejected.select(*SONGS.columns)),
                         ("rejected_artists", artists_rejected.select(*ARTISTS.columns)),
                         ("deliveries", delivered.select(*DELIVERIES.columns))):
-        cid, n = store.stage(table, rows, count=False)
+        # Counted tables also record their range of times, for later loads to skip parts by.
+        cid, n = store.stage(table, rows, count=table in ("time", "songplays"))
         changes.append((table, cid, "append", n))
         inserted[table] = cid
     store.commit(changes, note=note)
@@ -166,7 +171,9 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
                     log: DataFrame, n_batches: int = 4, max_batches: int | None = None) -> int:
     """Load every delivery not loaded yet, in arrival order, in about ``n_batches`` groups.
 
-    Resumes after the last recorded delivery. ``max_batches`` stops after that many groups
+    A delivery is loaded when no earlier run has recorded it, however old it is, so one that the
+    listing showed late is not skipped. Deliveries of files that neither feed holds are left for
+    a later run. ``max_batches`` stops after that many groups
     (a bounded run); calling again continues. Returns the number of groups applied.
 
     The feed rows of all remaining deliveries are tagged with their delivery and group in
@@ -176,11 +183,8 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     missing = [t for t in INCREMENTAL_TABLES if not store.exists(t)]
     if missing:
         store.create(missing)
-    arrivals = file_arrivals.select(*DELIVERIES.columns)
-    last = store.read("deliveries").agg(F.max(_dkey()).alias("m")).first().m
-    if last is not None:
-        arrivals = arrivals.where(_dkey() > F.struct(F.lit(last.arrived_at).alias("arrived_at"),
-                                                      F.lit(last.arrival_id).alias("arrival_id")))
+    arrivals = (file_arrivals.select(*DELIVERY_COLUMNS)
+                .join(store.read("deliveries").select("arrival_id"), "arrival_id", "left_anti"))
     cuts = _batch_bounds(arrivals, n_batches)
     micros = F.unix_micros("arrived_at")
     group = F.lit(0)
@@ -189,12 +193,16 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     tagged = arrivals.withColumn("grp", group)
     staging = store.new_staging_dir()
     tags = tagged.select("source_file", "arrival_id", "arrived_at", "grp")
-    to_stage = {"deliveries": tagged, "songs": song_feed.join(tags, "source_file"),
-                "log": log.join(tags, "source_file")}
     staged = {}
-    for name, df in to_stage.items():
+
+    def stage(name: str, df: DataFrame) -> None:
         df.write.partitionBy("grp").parquet(f"{staging}/{name}")
         staged[name] = store.spark.read.schema(df.schema).parquet(f"{staging}/{name}")
+
+    stage("songs", song_feed.join(tags, "source_file"))
+    stage("log", log.join(tags, "source_file"))
+    found = staged["songs"].select("arrival_id").union(staged["log"].select("arrival_id")).distinct()
+    stage("deliveries", tagged.join(found, "arrival_id"))
     groups = [r.grp for r in staged["deliveries"].select("grp").distinct().orderBy("grp").collect()]
     applied = 0
     try:
@@ -210,6 +218,18 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     return applied
 
 
+def load_missed_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: DataFrame,
+                           log: DataFrame, n_batches: int = 4) -> DataFrame:
+    """Load what no run has loaded yet and report it: one row per delivery, with the rows it added.
+
+    Columns: arrival_id, source_file, n_songs_added and n_plays_added.
+    """
+    before = set(store.live_commits("deliveries"))
+    load_deliveries(store, file_arrivals, song_feed, log, n_batches)
+    new = [part for part in store.live_commits("deliveries") if part not in before]
+    return store.read_parts("deliveries", new).select("arrival_id", "source_file", "n_songs_added", "n_plays_added")
+
+
 def table_key_counts(store: TableStore) -> DataFrame:
     """Rows and distinct keys per star table (they are equal when keys are unique)."""
     rows = []

@@ -9,8 +9,9 @@ explicit level upsert, which writes a complete new users table before switching
 from __future__ import annotations
 
 import logging
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +43,8 @@ def load_catalog(store: TableStore, song_feed: DataFrame) -> dict[str, int]:
     the rows inserted per table.
     """
     _ensure(store, CATALOG_TABLES)
-    songs, songs_rejected = star.songs_with_rejects(song_feed)
-    artists, artists_rejected = star.artists_with_rejects(song_feed)
+    songs, songs_rejected = star.split_rejected(materialize(star.checked_songs(song_feed)))
+    artists, artists_rejected = star.split_rejected(materialize(star.checked_artists(song_feed)))
     changes, inserted = [], {}
     for table, rows, key in (("songs", songs, "song_id"), ("artists", artists, "artist_id")):
         cid, n = store.stage(table, new_keys(rows, store.read(table), [key]))
@@ -77,8 +78,7 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
     changes, inserted = [], {}
     # Every fact and time key lies in the time range of the plays read.
     bounds = time_bounds(time_rows, "start_time")
-    cid, n = store.stage("time", new_keys(time_rows, store.read("time"), ["start_time"],
-                                          time_key="start_time", bounds=bounds))
+    cid, n = store.stage("time", new_keys(time_rows, store.read("time", bounds), ["start_time"]))
     changes.append(("time", cid, "append", n))
     inserted["time"] = n
     stored_users = store.read("users")
@@ -92,9 +92,8 @@ def load_log(store: TableStore, log: DataFrame, match: str = "strict",
         cid, n = store.stage("users", new_keys(users, stored_users, ["user_id"]))
         changes.append(("users", cid, "append", n))
         inserted["users"] = n
-    cid, n = store.stage("songplays", new_keys(fact, store.read("songplays"),
-                                               ["start_time", "user_id"], time_key="start_time",
-                                               bounds=bounds))
+    cid, n = store.stage("songplays", new_keys(fact, store.read("songplays", bounds),
+                                               ["start_time", "user_id"]))
     changes.append(("songplays", cid, "append", n))
     inserted["songplays"] = n
     store.commit(changes, note="log")
@@ -175,14 +174,12 @@ def load_json_table(store: TableStore, table: str, rows: DataFrame, key: list[st
 
 
 def create_star_schema(store: TableStore) -> DataFrame:
-    """Drop and recreate the five tables empty; one row per column of what was created."""
+    """Drop and recreate the five tables empty; one row per column, as the new files state it."""
     reset_tables(store)
     rows = []
-    for name, spec in STAR_TABLES.items():
-        created = store.read(name)
-        for pos, field in enumerate(created.schema.fields, start=1):
-            rows.append((name, pos, field.name, field.dataType.simpleString(),
-                         field.name in spec.key))
+    for name in STAR_TABLES:
+        for pos, field in enumerate(store.stored_schema(name).fields, start=1):
+            rows.append((name, pos, field.name, field.dataType.simpleString(), field.metadata["key"]))
     return store.spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, "
               "is_key boolean")
@@ -197,10 +194,25 @@ DELIMITED_OPTIONS = {
 }
 
 
+# What makes a field need quotes: a separator, a quote, a line break or an outer space.
+SPECIAL = r'[|"\r\n]|^ | $'
+
+
+def _field(column: str) -> Column:
+    text = F.col(f"`{column}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(SPECIAL), quoted).otherwise(text), F.lit(""))
+
+
 def export_delimited(df: DataFrame, path: str) -> None:
-    """Pipe-delimited UTF-8 text with a header; quotes doubled inside quoted fields; null and
-    empty strings both written as an empty field."""
-    df.write.options(**DELIMITED_OPTIONS).csv(path)
+    """Pipe-delimited UTF-8 text, each file with a header; quotes are doubled inside quoted fields,
+    and null and empty strings are both written as an empty field."""
+    doubled = {name: name.replace('"', '""') for name in df.columns}
+    header = "|".join(f'"{text}"' if re.search(SPECIAL, name) else text for name, text in doubled.items())
+    # The lower 33 bits of this id count the rows of a task, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.concat(F.when(first, header + "\n").otherwise(""), F.concat_ws("|", *map(_field, df.columns)))
+    df.select(line.alias("line")).write.text(path)
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

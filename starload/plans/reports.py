@@ -55,11 +55,8 @@ def audit_primary_keys(songs, artists, time, users, fact, known_users, song_feed
 
 def validate_star_rows(song_feed: DataFrame, users: DataFrame, fact: DataFrame) -> DataFrame:
     """Length limits checked on the candidate rows, before any rejection."""
-    songs = star.songs_with_rejects(song_feed)
-    artists = star.artists_with_rejects(song_feed)
-    return (length_report(songs[0].unionByName(songs[1]), "songs", SONGS.max_lengths)
-            .unionByName(length_report(artists[0].unionByName(artists[1]), "artists",
-                                       ARTISTS.max_lengths))
+    return (length_report(star.checked_songs(song_feed), "songs", SONGS.max_lengths)
+            .unionByName(length_report(star.checked_artists(song_feed), "artists", ARTISTS.max_lengths))
             .unionByName(length_report(users, "users", USERS.max_lengths))
             .unionByName(length_report(fact, "songplays", SONGPLAYS.max_lengths)))
 
@@ -277,8 +274,8 @@ def rejected_rows_report(song_feed: DataFrame) -> DataFrame:
     """Catalog rows rejected by the length limits: one row per (table, key, column) over."""
     parts = []
     for table, (_, rejected), key, limits in (
-            ("songs", star.songs_with_rejects(song_feed), "song_id", SONGS.max_lengths),
-            ("artists", star.artists_with_rejects(song_feed), "artist_id",
+            ("songs", star.split_rejected(star.checked_songs(song_feed)), "song_id", SONGS.max_lengths),
+            ("artists", star.split_rejected(star.checked_artists(song_feed)), "artist_id",
              ARTISTS.max_lengths)):
         for col, limit in limits.items():
             parts.append(rejected.where(F.char_length(col) > limit).select(

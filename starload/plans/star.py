@@ -27,6 +27,7 @@ from ..operators.audit import over_limit
 from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
 from ..schemas import ARTISTS, FILE_ORDER, SONGPLAYS, SONGS
+from ..session import new_run_dir
 
 MATCH_RULES = ("strict", "title_duration")
 LEVEL_POLICIES = ("first", "last_batch")
@@ -39,10 +40,23 @@ def plays(log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog dimensions
 
-def songs_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
-                       order: tuple[str, ...] = FILE_ORDER,
-                       keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(songs, rejected): the first record per cleaned song_id, split by the length limits.
+def split_rejected(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of a table with a ``rejected`` mark."""
+    return checked.where("NOT rejected").drop("rejected"), checked.where("rejected").drop("rejected")
+
+
+def write_checked(checked: DataFrame, path: str) -> DataFrame:
+    """Write accepted and rejected rows in one pass, each to a folder of its own; returns the accepted.
+
+    They lie in ``rejected=false`` and ``rejected=true`` under ``path``.
+    """
+    checked.write.partitionBy("rejected").parquet(path)
+    return split_rejected(checked.sparkSession.read.schema(checked.schema).parquet(path))[0]
+
+
+def checked_songs(song_feed: DataFrame, within: tuple[str, ...] = (),
+                  order: tuple[str, ...] = FILE_ORDER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The first record per cleaned song_id, ``rejected`` if a value exceeds its length limit.
 
     Keeping the first row per raw id and then the first per cleaned id is the same as keeping
     the first row per cleaned id, so one shuffle suffices. A chosen row that is too long is
@@ -57,18 +71,16 @@ def songs_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
     cleaned = first.select("song_id", clean("title").alias("title"),
                            clean("artist_id").alias("artist_id"), "year",
                            nan_to_null("duration").alias("duration"), *keep)
-    over = over_limit(SONGS.max_lengths)
-    return cleaned.where(~over), cleaned.where(over)
+    return cleaned.withColumn("rejected", over_limit(SONGS.max_lengths))
 
 
 def dim_songs(song_feed: DataFrame) -> DataFrame:
-    return songs_with_rejects(song_feed)[0]
+    return split_rejected(checked_songs(song_feed))[0]
 
 
-def artists_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
-                         order: tuple[str, ...] = FILE_ORDER,
-                         keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(artists, rejected): the first record per cleaned artist_id, split by length limits."""
+def checked_artists(song_feed: DataFrame, within: tuple[str, ...] = (),
+                    order: tuple[str, ...] = FILE_ORDER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The first record per cleaned artist_id, ``rejected`` if a value exceeds its length limit."""
     rows = (song_feed.where(F.col("artist_id").isNotNull())
             .select(*dict.fromkeys([*within, *order, *keep]),
                     clean("artist_id").alias("artist_id"), "artist_name",
@@ -80,12 +92,11 @@ def artists_with_rejects(song_feed: DataFrame, within: tuple[str, ...] = (),
         clean("artist_location").alias("location"),
         nan_to_null("artist_latitude").alias("latitude"),
         nan_to_null("artist_longitude").alias("longitude"), *keep)
-    over = over_limit(ARTISTS.max_lengths)
-    return cleaned.where(~over), cleaned.where(over)
+    return cleaned.withColumn("rejected", over_limit(ARTISTS.max_lengths))
 
 
 def dim_artists(song_feed: DataFrame) -> DataFrame:
-    return artists_with_rejects(song_feed)[0]
+    return split_rejected(checked_artists(song_feed))[0]
 
 
 def catalog_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -329,13 +340,13 @@ def _feeds(spark, data_dir):
 
 
 def dim_songs_job(spark, data_dir: str) -> DataFrame:
-    """Songs dimension from ``song_feed`` under ``data_dir``."""
-    return _feeds(spark, data_dir).songs
+    """Songs dimension from ``song_feed`` under ``data_dir``; songs over a length limit are written apart."""
+    return write_checked(checked_songs(_feeds(spark, data_dir).song_feed), new_run_dir(spark, "dim_songs"))
 
 
 def dim_artists_job(spark, data_dir: str) -> DataFrame:
-    """Artists dimension from ``song_feed`` under ``data_dir``."""
-    return _feeds(spark, data_dir).artists
+    """Artists dimension from ``song_feed`` under ``data_dir``; artists over a length limit are written apart."""
+    return write_checked(checked_artists(_feeds(spark, data_dir).song_feed), new_run_dir(spark, "dim_artists"))
 
 
 def dim_time_job(spark, data_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ INPUT_SCHEMAS = {
     "feed_lines": FEED_LINES,
     "file_arrivals": FILE_ARRIVALS,
     "known_users": KNOWN_USERS,
+    "partner_songs": SONG_FEED,
 }
 
 # Position and line of a row in its feed file: "first" always means smallest by these.
@@ -93,6 +94,12 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def time_key(self) -> str | None:
+        """The key column that holds a row's time, if there is one."""
+        return next((f.name for f in self.schema.fields
+                     if f.name in self.key and isinstance(f.dataType, T.TimestampNTZType)), None)
+
 
 def _fields(*pairs) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in pairs])
@@ -137,6 +144,7 @@ STAR_TABLES = {spec.name: spec for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TI
 # One row per loaded feed delivery, written in the same commit as the rows it loaded.
 DELIVERIES = TableSpec(
     "deliveries",
-    _fields(("arrival_id", T.LongType()), ("source_file", S), ("arrived_at", T.TimestampType())),
+    _fields(("arrival_id", T.LongType()), ("source_file", S), ("arrived_at", T.TimestampType()),
+            ("n_songs_added", T.LongType()), ("n_plays_added", T.LongType())),
     ("arrival_id",),
 )

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("listen_log", "song_feed", "feed_lines", "file_arrivals", "known_users")
+TABLES = ("listen_log", "song_feed", "feed_lines", "file_arrivals", "known_users", "partner_songs")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

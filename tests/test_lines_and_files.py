@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -81,6 +82,8 @@ def test_delimited_round_trip_keeps_awkward_text(spark, scratch_dir):
     back = delimited_round_trip(spark, spark.createDataFrame(values, schema),
                                 f"{scratch_dir}/out").collect()
     assert back == [tuple(v if v != "" else None for v in values[0])]
+    text = "".join(open(p, encoding="utf-8", newline="").read() for p in glob.glob(f"{scratch_dir}/out/part-*"))
+    assert text == 'a|b|c|d|e|f|g|h\n"a|b"|" spaced "|"say ""hi"""|"two\nlines"|back\\slash|||ünï\n'
 
 
 def test_feed_file_listing(spark):

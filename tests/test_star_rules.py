@@ -113,7 +113,7 @@ def test_keys_equal_after_cleaning_keep_first(spark):
 def test_long_title_is_rejected(spark):
     songs = song_feed(spark, {"song_id": "SO1", "title": "t" * 257},
                       {"song_id": "SO2", "title": "t" * 256})
-    kept, rejected = star.songs_with_rejects(songs)
+    kept, rejected = star.split_rejected(star.checked_songs(songs))
     assert [r.song_id for r in kept.collect()] == ["SO2"]
     assert [r.song_id for r in rejected.collect()] == ["SO1"]
 
