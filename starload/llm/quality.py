@@ -22,7 +22,7 @@ from ..session import materialize
 from ..sources.tables import read_table
 from .tables import documents
 
-EXAMPLES = 4000            # labelled texts per class that a model is fitted on, at most
+EXAMPLES = 2000            # labelled texts per class that a model is fitted on, at most
 DICTIONARY_BYTES = 110_000
 PIECE = 1024               # bytes compressed at once
 LEVEL = 3
