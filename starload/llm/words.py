@@ -16,7 +16,7 @@ import pyarrow as pa
 SEPARATORS = b" \t\n\v\f\r"
 BASE = np.uint64(0x9E3779B97F4A7C15)          # odd, so it has an inverse modulo 2**64
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
-SLICE_BYTES = 1 << 20                         # text handled at once; one text may be longer
+SLICE_BYTES = 1 << 18                         # text handled at once; one text may be longer
 
 
 def mix(x: np.ndarray) -> np.ndarray:
