@@ -29,9 +29,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Character classes, narrowest first, with the least entropy in bits of a random window.
 CLASSES = ((re.compile(r"[0-9a-fA-F-]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.7),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
-# Harmless strings that look random: UUIDs, alphabets and digit runs, placeholders.
-ALLOWED = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*(0123456789|abcdefghij|example|placeholder|xxxx).*",
-                     re.IGNORECASE | re.ASCII)
+# Harmless stretches: UUIDs, alphabets and digit runs, placeholders. What is left around them is still tested.
+ALLOWED = re.compile(r"(?<![0-9a-f])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])"
+                     r"|0123456789|abcdefghij|example|placeholder|x{4,}", re.IGNORECASE | re.ASCII)
 # A file path may hold a key, and a key may look like a path, so only its word-like parts are harmless.
 PATH = re.compile(r"/?([A-Za-z0-9_-]+/)+[A-Za-z0-9_-]*")
 # Atomic groups: a long part that fails at its end is not tried again in other ways.
@@ -58,15 +58,30 @@ def _unlike_words(path: str) -> list[tuple[int, str]]:
     return found + [(start, path[start:])] if odd else found
 
 
+def _around_allowed(string: str) -> list[tuple[int, str]]:
+    """Start and text of the stretches of ``string`` that the allow-list leaves."""
+    found, at = [], 0
+    for m in ALLOWED.finditer(string):
+        found.append((at, string[at:m.start()]))
+        at = m.end()
+    return found + [(at, string[at:])]
+
+
 def random_spans(string: str) -> list[tuple[int, int]]:
-    """Stretches of ``string`` covered by windows of high entropy, without its harmless parts."""
-    if PATH.fullmatch(string):
-        return [(at + a, at + b) for at, rest in _unlike_words(string) for a, b in _random_windows(rest)]
-    return [] if ALLOWED.fullmatch(string) else _random_windows(string)
+    """Stretches of ``string`` covered by windows of high entropy, without its harmless parts.
+
+    Letters alone count as random only if they don't read as words, such as those of an
+    identifier in mixed case. Random letters of one case can't be told from a word.
+    """
+    parts = _unlike_words(string) if PATH.fullmatch(string) else [(0, string)]
+    return [(first + at + a, first + at + b) for first, part in parts for at, rest in _around_allowed(part)
+            for a, b in _random_windows(rest)]
 
 
 def _random_windows(string: str) -> list[tuple[int, int]]:
-    if len(string) < WINDOW or not any(c.isdigit() for c in string) or not any(c.isalpha() for c in string):
+    if len(string) < WINDOW or not any(c.isalpha() for c in string):
+        return []
+    if not any(c.isdigit() for c in string) and all(WORDS.fullmatch(w) for w in re.split("[+/=]+", string) if w):
         return []
     least = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
     counts = dict.fromkeys(string, 0)

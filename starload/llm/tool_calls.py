@@ -7,12 +7,37 @@ Everything runs as DataFrame expressions, and a conversation is never gathered i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import broadcast_if_small
 from ..session import materialize
 
+# The parts of a JSON text: strings, numbers, and what stands between them.
+JSON_PARTS = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+NUMBER = "^-?[0-9]"
+
+
+def _json_parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0))
+
+
+def _has_endless_number(text: Column) -> Column:
+    """Whether a JSON text holds a number beyond the range of 64-bit floating point."""
+    endless = F.exists(_json_parts(text), lambda part: part.rlike(NUMBER) & (F.abs(part.try_cast("double")) == float("inf")))
+    return F.when(text.rlike("[eE][+]?[0-9]{3}|[0-9]{300}"), endless).otherwise(False)
+
+
+def _equal_numbers_alike(text: Column) -> Column:
+    """A JSON text with equal numbers written alike: whole ones without a fraction or exponent,
+    others as the shortest text of their 64-bit value."""
+    def written(part: Column) -> Column:
+        value, whole = part.try_cast("double"), part.try_cast("decimal(38,0)")
+        number = F.when(whole.cast("double") == value, whole.cast("string")).otherwise(value.cast("string"))
+        return F.when(part.rlike(NUMBER), number).otherwise(part)
+
+    return F.when(text.rlike(r"[0-9][.eE]|[0-9]{18}"), F.array_join(F.transform(_json_parts(text), written), "")).otherwise(text)
+
 
 def _chain_starts(links: DataFrame) -> DataFrame:
     """For calls that build on one other: the call ``start`` where their chain leaves ``links``,
@@ -81,7 +106,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     Sorting by conv_id, step and call_id gives a valid order of execution. ``problems`` names
     broken JSON, unknown tools, missing, unknown and wrongly typed parameters, absent results
     and circular calls; ``valid`` is true without any. ``record`` is JSON with sorted keys and
-    no spaces; arguments that are no JSON object become null. Calls without conv_id or call_id
+    no spaces, and equal numbers are written alike; arguments that are no JSON object, or hold a
+    number too large for 64-bit floating point, count as broken and become null. Calls without conv_id or call_id
     cannot be linked and are left out. Other columns are ignored.
     """
     key = ["conv_id", "call_id"]
@@ -93,7 +119,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     parsed = (calls.join(results, key, "left").join(steps, key, "left")
               .join(broadcast_if_small(tools), "tool", "left")
               .withColumn("json", F.try_parse_json("arguments"))
-              .withColumn("json", F.when(F.schema_of_variant("json").startswith("OBJECT"), F.col("json")))
+              .withColumn("json", F.when(F.schema_of_variant("json").startswith("OBJECT")
+                                                 & ~_has_endless_number(F.col("arguments")), F.col("json")))
               .withColumn("given", F.col("json").cast("map<string,variant>")))
 
     def kind(value):
@@ -115,8 +142,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         F.coalesce(F.transform(unknown, lambda name: F.concat(F.lit("unknown "), name)), none),
         F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(none),
         F.when(F.col("step").isNull(), F.array(F.lit("circular"))).otherwise(none))
-    record = F.to_json(F.struct(F.col("json").alias("arguments"), F.col("call_id").alias("id"),
-                                F.col("content").alias("result"), "tool"), {"ignoreNullFields": "false"})
+    others = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"),
+                       {"ignoreNullFields": "false"})
+    record = F.concat(F.lit('{"arguments":'), F.coalesce(_equal_numbers_alike(F.to_json("json")), F.lit("null")),
+                      F.lit(","), F.substr(others, F.lit(2)))
     return (parsed.withColumn("problems", F.array_sort(problems))
             .select(*key, "step", (F.size("problems") == 0).alias("valid"), "problems", record.alias("record")))
 

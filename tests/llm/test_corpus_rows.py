@@ -64,6 +64,21 @@ def test_tool_calls_are_ordered_checked_and_canonical(spark):
     assert json.loads(got[2, "a"].record)["arguments"] is None
 
 
+def test_equal_numbers_are_written_alike_and_endless_ones_reported(spark):
+    # The calls are made up for the test.
+    given = {"a": '{"x": 1e2, "t": "1e2 \\" 1.0"}', "b": '{"x": 100.0, "t": "1e2 \\" 1.0"}', "c": '{"x": 1e400}',
+             "d": '{"x": [0.10, 1E30, -0.0, 12345678901234567890]}', "e": '{"x": [1e-1, 1000000000000000000000000000000, 0, 12345678901234567890]}'}
+    calls = spark.createDataFrame([(1, k, "add", v, []) for k, v in given.items()],
+                                  "conv_id long, call_id string, tool string, arguments string, after array<string>")
+    results = spark.createDataFrame([(1, k, "6") for k in given], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("add", "x", "number", True)], "tool string, parameter string, type string, required boolean")
+    got = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    arguments = {k: r.record[len('{"arguments":'):r.record.index(',"id"')] for k, r in got.items()}
+    assert arguments["a"] == arguments["b"] == '{"t":"1e2 \\" 1.0","x":100}'
+    assert arguments["d"] == arguments["e"] == '{"x":[0.1,1000000000000000000000000000000,0,12345678901234567890]}'
+    assert got["c"].problems == ["arguments"] and arguments["c"] == "null"
+
+
 def test_steps_of_long_chains_take_few_rounds(spark, monkeypatch):
     # The calls are made up for the test: a chain of 60, one that joins two parts of it, and a circle.
     after = {f"c{k}": [f"c{k - 1}"] if k else [] for k in range(60)}

@@ -8,6 +8,7 @@ import string
 
 import pytest
 
+from starload.session import materialize
 from starload.llm import byte_pairs, leaks, passages, quality, secrets, similar, token_files
 from starload.llm.word_cache import SPLIT
 
@@ -118,6 +119,33 @@ def test_leaks_survive_replaced_words(spark):
     assert got == {(1, 7, 20, 20), (2, 7, 20, 17)}
 
 
+def test_short_items_must_occur_unchanged(spark):
+    docs = spark.createDataFrame([(1, "so One two three  four five six seven it is"), (2, "one two three four five six eight"),
+                                  (3, "three words here"), (4, "more than three words here"), (5, "a b c d"), (None, "a b c d")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four five six seven"), (2, "Three words here"), (3, "a b c d"), (4, "a b c d")],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in leaks.find_leaks(docs, items).collect()}
+    assert got == {(1, 1, 7, 7), (3, 2, 3, 3), (5, 3, 4, 4), (5, 4, 4, 4)}
+
+
+def test_leaks_are_the_same_without_broadcasts_and_seeds_carry_no_text(spark, monkeypatch):
+    plans = []
+
+    def shuffled(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    item = " ".join(f"b{k}" for k in range(20))
+    docs = spark.createDataFrame([(k, f"d{k} " * 30 + (item if k % 3 else "")) for k in range(30)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    monkeypatch.setattr(leaks, "broadcast_if_small", shuffled)
+    assert {r.doc_id for r in leaks.find_leaks(docs, items).collect()} == {k for k in range(30) if k % 3}
+    join = next(line for line in plans[2].splitlines() if "Join" in line)
+    below = plans[2][plans[2].index(join):].splitlines()[1]                  # what the documents bring to the join
+    assert "seed" in below and "codes" not in below and "text" not in below
+
+
 def test_leaks_of_parts_and_of_shifted_copies(spark):
     item = [f"b{k}" for k in range(59)]
     short = [f"s{k}" for k in range(16)]
@@ -174,6 +202,17 @@ def test_random_keys_with_slashes_are_no_paths():
         assert not secrets.secret_spans(path)
 
 
+def test_harmless_parts_and_letters_alone_hide_no_keys():
+    # All keys are made up for the test.
+    text = "q7Zp2LxV9tRb4KmW8sYd3NfGexample9Qw"
+    assert [text[a:b] for _, a, b in secrets.secret_spans(text)] == ["q7Zp2LxV9tRb4KmW8sYd3NfG"]
+    text = "qZpLxVtRbKmWsYdNfGhJ"
+    assert [text[a:b] for _, a, b in secrets.secret_spans(text)] == [text]
+    for plain in ("AbstractSingletonProxyFactoryBean", "category=electronics/shipping", "counterrevolutionaries",
+                  "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "id=123e4567-e89b-12d3-a456-426614174000"):
+        assert not secrets.secret_spans(plain)
+
+
 def test_quality_on_held_out_text(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "ven", "sul"]) for _ in range(3))
