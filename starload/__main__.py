@@ -17,13 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import (analytics, approx, feed_parsing, folders, incremental, load_reports, loads,
-                    maintenance, reports, star)
+from .plans import (analytics, approx, feed_parsing, folders, incremental, listening, load_reports, loads,
+                    maintenance, recommend, reports, star)
 from .plans.feeds import Feeds
 from .session import configure
 from .sources.warehouse import TableStore
 
-REPORT_MODULES = (star, analytics, reports, load_reports, approx, feed_parsing, maintenance)
+REPORT_MODULES = (star, analytics, reports, load_reports, approx, feed_parsing, maintenance, listening, recommend)
 
 
 def report_jobs() -> dict:

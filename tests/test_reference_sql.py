@@ -9,7 +9,8 @@ import pytest
 from tests.compare import assert_same, duck
 
 MODULES = ["starload.plans.star", "starload.plans.analytics", "starload.plans.reports",
-           "starload.plans.feed_parsing", "starload.plans.loads", "starload.plans.load_reports"]
+           "starload.plans.feed_parsing", "starload.plans.loads", "starload.plans.load_reports",
+           "starload.plans.listening"]
 
 
 def _pairs():
