@@ -1,17 +1,21 @@
-"""Upkeep of the stored songplays: matching plays again, and files ordered by time."""
+"""Upkeep of the stored tables: matching plays again, files ordered by time, and erasing listeners."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ids import parse_user_id
 from ..functions.text import sanitize
 from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
 from ..operators.writes import time_bounds
+from ..schemas import LISTEN_LOG, STAR_TABLES, TableSpec
 from ..session import materialize, new_run_dir
 from ..sources.warehouse import TableStore
-from . import star
+from . import loads, star
 from .feeds import Feeds
 from .incremental import DELIVERY_KEY, incremental_store, load_deliveries
 
@@ -70,6 +74,50 @@ def cluster_by_time(store: TableStore, target_rows: int = FILE_ROWS) -> DataFram
                                              "last_start_time timestamp_ntz, n_rows bigint")
 
 
+def log_store(spark: SparkSession, root: str) -> TableStore:
+    """A store of the star tables and of the log they were loaded from."""
+    return TableStore(spark, root, {**STAR_TABLES, "listen_log": TableSpec("listen_log", LISTEN_LOG, ())})
+
+
+def erase_listeners(store: TableStore, user_ids: Collection[int]) -> DataFrame:
+    """Erase listeners from the stored log, users and songplays, and times that only they played at.
+
+    A log row belongs to a listener if its user id, without outer white space, reads as that
+    number, whatever its page; rows without a readable id stay. Only parts of tables that hold
+    such rows are rewritten, and one commit record switches all tables to the new parts once they
+    are written in full. What is left equals a full load of the log that is left, and a second run
+    erases nothing. Returns table_name, n_erased and n_left per table.
+
+    The replaced files are no longer read but stay in storage, as they do after every rewrite;
+    delete them there to complete the erasure.
+    """
+    ids = [int(i) for i in user_ids]
+    log = store.read("listen_log")
+    theirs = F.coalesce(parse_user_id("userId").isin(ids), F.lit(False))
+    in_ids = F.coalesce(F.col("user_id").isin(ids), F.lit(False))
+    times = broadcast_if_small(star.dim_time(log.where(theirs)).select("start_time"))
+    shared = star.dim_time(log.where(~theirs)).select("start_time").join(times, "start_time", "left_semi")
+    gone = broadcast_if_small(times.join(shared, "start_time", "left_anti"))
+    erased = {
+        "listen_log": (log.where(theirs).select("userId").distinct(), lambda rows: rows.where(~theirs)),
+        "users": (store.read("users").where(in_ids).select("user_id").distinct(), lambda rows: rows.where(~in_ids)),
+        "songplays": (store.read("songplays").where(in_ids).select("user_id").distinct(), lambda rows: rows.where(~in_ids)),
+        "time": (gone, lambda rows: rows.join(gone, "start_time", "left_anti")),
+    }
+    before = {table: store.count(table) for table in erased}
+    changes = []
+    for table, (keys, keep) in erased.items():
+        parts = store.parts_with(table, keys)
+        if parts:
+            part, n = store.stage(table, keep(store.read_parts(table, parts)))
+            changes += [*((table, old, "remove", 0) for old in parts), (table, part, "append", n)]
+    if changes:
+        store.commit(changes, note="erase listeners")
+    left = {table: store.count(table) for table in erased}
+    return store.spark.createDataFrame([(t, before[t] - left[t], left[t]) for t in erased],
+                                       "table_name string, n_erased bigint, n_left bigint")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 def repair_unmatched_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +133,12 @@ def cluster_songplays_by_time_job(spark: SparkSession, data_dir: str) -> DataFra
     store = TableStore(spark, new_run_dir(spark, "cluster"))
     store.append("songplays", Feeds(spark, data_dir).fact())
     return cluster_by_time(store)
+
+
+def erase_listeners_job(spark: SparkSession, data_dir: str, user_ids: Collection[int] = (7,)) -> DataFrame:
+    """Stores the log and the star tables of a full load, then erases ``user_ids`` from them."""
+    f = Feeds(spark, data_dir)
+    store = log_store(spark, new_run_dir(spark, "erase"))
+    store.append("listen_log", f.listen_log)
+    loads.run_etl(store, f.song_feed, store.read("listen_log"))
+    return erase_listeners(store, user_ids)

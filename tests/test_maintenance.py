@@ -7,7 +7,7 @@ import os
 
 from starload.plans import loads
 from starload.plans.incremental import incremental_store, load_deliveries, load_missed_deliveries
-from starload.plans.maintenance import cluster_by_time, repair_unmatched_plays
+from starload.plans.maintenance import cluster_by_time, erase_listeners, log_store, repair_unmatched_plays
 from starload.sources.warehouse import TableStore
 from tests.feeds import arrivals, listen_log, song_feed
 
@@ -85,3 +85,32 @@ def test_created_tables_state_their_columns_and_keys_in_files(spark, scratch_dir
     assert [(r.column_name, r.data_type, r.is_key) for r in listed if r.table_name == "songs"] == [
         (f.name, f.dataType.simpleString(), f.metadata["key"]) for f in stored.schema.fields]
     assert [r.column_name for r in listed if r.is_key] == ["start_time", "user_id", "user_id", "song_id", "artist_id", "start_time"]
+
+
+def test_erased_listeners_leave_what_a_load_without_them_gives(spark, scratch_dir):
+    # Listener 7 shares one time with listener 8; ids with white space and other pages are theirs too.
+    log = listen_log(spark, {"ts": BASE}, {"line_no": 2, "ts": BASE, "userId": "8"}, {"line_no": 3, "ts": BASE + 1, "userId": " 7 "},
+                     {"line_no": 3, "ts": BASE + 1, "userId": " 7 "}, {"line_no": 4, "page": "Home"},
+                     {"line_no": 5, "ts": BASE + 2, "userId": None}, {"line_no": 6, "ts": BASE + 3, "userId": "seven"},
+                     {"line_no": 7, "ts": None, "userId": "7"}, {"line_no": 8, "ts": BASE + 4, "userId": "0"})
+    songs = song_feed(spark, {})
+    tables = ["listen_log", "users", "songplays", "time", "songs", "artists"]
+
+    def load(name, rows):
+        store = log_store(spark, f"{scratch_dir}/{name}")
+        store.append("listen_log", rows.where("line_no < 4"))
+        store.append("listen_log", rows.where("line_no >= 4"))
+        loads.run_etl(store, songs, store.read("listen_log"))
+        return store
+
+    def rows(store):
+        return {t: sorted(map(repr, store.read(t).collect())) for t in tables}
+
+    store = load("all", log)
+    whole = rows(store)
+    assert {r.table_name: r.n_erased for r in erase_listeners(store, [99]).collect()} == dict.fromkeys(tables[:4], 0)
+    assert erase_listeners(store, []).where("n_erased > 0").count() == 0 and rows(store) == whole
+    found = {r.table_name: (r.n_erased, r.n_left) for r in erase_listeners(store, [7]).collect()}
+    assert found == {"listen_log": (5, 4), "users": (1, 1), "songplays": (2, 2), "time": (1, 4)}
+    assert rows(store) == rows(load("others", log.where("userId IS NULL OR trim(userId) <> '7'")))
+    assert erase_listeners(log_store(spark, f"{scratch_dir}/all"), [7]).where("n_erased > 0").count() == 0
