@@ -99,15 +99,20 @@ def dim_artists(song_feed: DataFrame) -> DataFrame:
     return split_rejected(checked_artists(song_feed))[0]
 
 
-def catalog_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """(title, duration, name) -> the smallest song_id sharing them and that song's artist_id."""
-    joined = (songs.select("song_id", "title", "artist_id", "duration")
-              .join(artists.select("artist_id", "name"), "artist_id")
+def catalog_lookup(songs: DataFrame, artists: DataFrame, song_columns: tuple[str, ...] = (),
+                   artist_columns: tuple[str, ...] = ()) -> DataFrame:
+    """(title, duration, name) -> the smallest song_id sharing them and that song's artist_id.
+
+    ``song_columns`` and ``artist_columns`` of that song and artist are added.
+    """
+    details = (*song_columns, *artist_columns)
+    joined = (songs.select("song_id", "title", "artist_id", "duration", *song_columns)
+              .join(artists.select("artist_id", "name", *artist_columns), "artist_id")
               .where(F.col("title").isNotNull() & F.col("duration").isNotNull()
                      & F.col("name").isNotNull()))
     best = (joined.groupBy("title", "duration", "name")
-            .agg(F.min(F.struct("song_id", "artist_id")).alias("m")))
-    return best.select("title", "duration", "name", "m.song_id", "m.artist_id")
+            .agg(F.min(F.struct("song_id", "artist_id", *details)).alias("m")))
+    return best.select("title", "duration", "name", "m.song_id", "m.artist_id", *(f"m.{c}" for c in details))
 
 
 def title_duration_lookup(songs: DataFrame) -> DataFrame:

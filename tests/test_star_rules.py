@@ -128,3 +128,13 @@ def test_lookup_keeps_play_count_and_needs_no_udf(spark, sf_small):
     keys = star.keyed_plays(f.listen_log).select("start_time", "user_id").distinct().count()
     assert fact.count() == keys
     assert fact.where(F.col("song_id").isNotNull()).count() > 0
+
+
+def test_star_join_joins_plays_with_the_catalog_once(spark, sf_small):
+    from starload.plans import analytics
+    from starload.plans.feeds import Feeds
+    f = Feeds(spark, sf_small)
+    wide = analytics.star_join(f.listen_log, f.songs, f.artists, f.users())
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2     # the catalog and the users
+    assert wide.where("song_id IS NOT NULL AND title IS NOT NULL AND artist_name IS NOT NULL").count() > 0
