@@ -101,17 +101,20 @@ def listener_year_in_review(log: DataFrame) -> DataFrame:
 def songs_played_together(fact: DataFrame, k: int = 10) -> DataFrame:
     """For every song the ``k`` songs that share most sessions with it; ties go to the smaller id.
 
-    The songs of a session are paired block by block, so a long session is spread over many
-    tasks. Each pair is made and counted once and then listed under both of its songs.
+    The songs of a long session are paired block by block, so it is spread over many tasks; those
+    of any other session are paired where they lie. Each pair is made and counted once and then listed under both of its songs.
     """
     heard = materialize(fact.where("song_id IS NOT NULL AND session_id IS NOT NULL").select("session_id", "song_id").distinct())
     sizes = heard.groupBy("session_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
     block = F.pmod(F.xxhash64("song_id"), F.coalesce("blocks", F.lit(1)))
-    blocks = materialize(heard.join(sizes, "session_id", "left").groupBy("session_id", block.alias("block"))
-                         .agg(F.collect_list("song_id").alias("songs")))
+    lists = materialize(heard.join(sizes, "session_id", "left")
+                        .groupBy("session_id", block.alias("block"), F.col("blocks").isNotNull().alias("long"))
+                        .agg(F.collect_list("song_id").alias("songs")))
+    short = lists.where("NOT long").select("block", F.col("block").alias("other_block"), "songs", F.col("songs").alias("others"))
+    blocks = lists.where("long").drop("long")
     others = blocks.select("session_id", F.col("block").alias("other_block"), F.col("songs").alias("others"))
     met = blocks.join(others, "session_id").where("block <= other_block").repartition("session_id", "block", "other_block")
-    pairs = (met.select("block", "other_block", F.explode("songs").alias("a"), "others")
+    pairs = (met.select(*short.columns).union(short).select("block", "other_block", F.explode("songs").alias("a"), "others")
              .select("block", "other_block", "a", F.explode("others").alias("b"))
              .where("a < b OR (block < other_block AND a <> b)")
              .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n_sessions")))

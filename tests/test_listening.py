@@ -67,3 +67,13 @@ def test_recommended_songs_are_new_and_found_more_often_than_by_chance(spark):
     share = found_share(plays).first()
     assert share.n_listeners == 61 and share.found > 2 * share.by_chance
     assert recommend_songs(plays.where("false")).count() == 0
+
+
+def test_short_and_long_sessions_count_alike_and_short_ones_are_not_joined(spark, monkeypatch):
+    monkeypatch.setattr(listening, "BLOCK", 2)
+    sessions = {1: "abcde", 2: "ab", 3: "bc", 4: "a"}
+    fact = spark.createDataFrame([(n, song) for n, songs in sessions.items() for song in songs], "session_id int, song_id string")
+    together = listening.songs_played_together(fact)
+    found = {(r.song_id, r.other_song_id): r.n_sessions for r in together.collect()}
+    assert found == {(a, b): sum(a in s and b in s for s in sessions.values()) for a in "abcde" for b in "abcde" if a != b}
+    assert "Union" in together._jdf.queryExecution().optimizedPlan().toString()
