@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from math import ceil, isqrt
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ SONGS = 10               # recommended to each listener
 RANK = 16                # numbers that describe a listener or a song in the model
 ROUNDS = 8
 SEED = 7
+LEADERS = 2000           # popular songs whose scores set the mark that other songs must reach
+CELL_USERS = 50_000      # about as many listeners are scored against a cell at once
+SLICE = 1000
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +43,74 @@ def _by_popularity(heard: DataFrame) -> DataFrame:
         "song_id", (F.col("first") + F.col("within")).cast("int").alias("place"))
 
 
+def _matrix(features: pd.Series) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype("float64")
+
+
+def top_songs(model: ALSModel, n: int) -> DataFrame:
+    """The ``n`` songs with the highest scores for every listener: user_id and place.
+
+    All songs count, but few are scored: songs with similar factors share a cell, and a cell is
+    left out for a listener when even the best score possible in it (that of its centre, plus its
+    radius times the length of the listener's factors) is below their ``n``-th best score among
+    popular songs. Any songs can be centres; they steer the search and not its result.
+    """
+    songs = model.itemFactors
+    n_cells = 2 * isqrt(songs.count())
+    centres = _matrix(songs.orderBy(F.xxhash64("id")).limit(n_cells).select("features").toPandas()["features"])
+
+    def place_in_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                part = batch.iloc[start:start + SLICE]
+                factors = _matrix(part["features"])
+                cell = ((centres ** 2).sum(axis=1) - 2 * factors @ centres.T).argmin(axis=1)
+                yield part.assign(cell=cell, distance=np.linalg.norm(factors - centres[cell], axis=1))
+
+    songs = materialize(songs.mapInPandas(place_in_cells, "id int, features array<float>, cell int, distance double"))
+    cells = songs.groupBy("cell").agg(F.max("distance").alias("radius")).toPandas()
+    numbers, radius = cells["cell"].to_numpy(), cells["radius"].to_numpy()
+    leaders = _matrix(songs.where(F.col("id") <= max(LEADERS, n)).select("features").toPandas()["features"])
+
+    def choose_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE):
+                part = batch.iloc[start:start + SLICE]
+                factors = _matrix(part["features"])
+                length = np.linalg.norm(factors, axis=1)
+                mark = np.full(len(part), -np.inf)
+                if len(leaders) >= n:
+                    mark = np.partition(factors @ leaders.T, -n, axis=1)[:, -n]
+                    mark -= 1e-9 * (1 + np.abs(mark))        # rounding must not drop a song
+                user, cell = np.nonzero(factors @ centres[numbers].T + length[:, None] * radius >= mark[:, None])
+                yield part.iloc[user].assign(mark=mark[user], cell=numbers[cell])
+
+    def score(listeners: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"user_id": [], "place": [], "score": []})]
+        if len(listeners) and len(cell):
+            factors, places = _matrix(cell["features"]).T, cell["id"].to_numpy()
+            for start in range(0, len(listeners), SLICE):
+                part = listeners.iloc[start:start + SLICE]
+                scores = _matrix(part["features"]) @ factors
+                least = part["mark"].to_numpy()
+                if len(places) > n:
+                    least = np.maximum(least, np.partition(scores, -n, axis=1)[:, -n])
+                user, song = np.nonzero(scores >= least[:, None])
+                found.append(pd.DataFrame({"user_id": part["id"].to_numpy()[user], "place": places[song],
+                                           "score": scores[user, song]}))
+        return pd.concat(found)
+
+    users = model.userFactors
+    parts = ceil(users.count() / CELL_USERS)
+    wanted = (users.mapInPandas(choose_cells, "id int, features array<float>, mark double, cell int")
+              .withColumn("part", F.pmod(F.hash("id"), F.lit(parts))))
+    offered = songs.select("id", "features", "cell", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    scored = (wanted.groupBy("cell", "part").cogroup(offered.groupBy("cell", "part"))
+              .applyInPandas(score, "user_id int, place int, score double"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= n).select("user_id", "place")
+
+
 def recommend_songs(plays: DataFrame, k: int = SONGS) -> DataFrame:
     """``k`` songs for every listener that they have not played: user_id, rank, song_id and score.
 
@@ -53,12 +128,14 @@ def recommend_songs(plays: DataFrame, k: int = SONGS) -> DataFrame:
     known = materialize(heard.join(broadcast_if_small(songs), "song_id").select("user_id", "place", "n"))
     model = ALS(rank=RANK, maxIter=ROUNDS, seed=SEED, implicitPrefs=True, userCol="user_id", itemCol="place",
                 ratingCol="n", checkpointInterval=4).fit(known)
-    proposed = (model.recommendForAllUsers(3 * k)
-                .select("user_id", F.explode("recommendations.place").alias("place")))
-    # Among the first k + n songs are k that a listener of n songs has not played.
-    popular = (known.groupBy("user_id").agg(F.count("*").alias("n"))
-               .select("user_id", F.explode(F.sequence(F.lit(1), (F.col("n") + k).cast("int"))).alias("place")))
-    new = proposed.union(popular).distinct().join(known, ["user_id", "place"], "left_anti")
+    proposed = materialize(top_songs(model, 3 * k).join(known, ["user_id", "place"], "left_anti"))
+    # Whoever has k new songs among the best needs no others. For the rest, among the first k + n
+    # songs are k that a listener of n songs has not played.
+    served = proposed.groupBy("user_id").count().where(F.col("count") >= k)
+    popular = (known.groupBy("user_id").agg(F.count("*").alias("n")).join(served, "user_id", "left_anti")
+               .select("user_id", F.explode(F.sequence(F.lit(1), (F.col("n") + k).cast("int"))).alias("place"))
+               .join(known, ["user_id", "place"], "left_anti"))
+    new = proposed.union(popular).distinct()
     # Listeners and songs have a factor each, and a place beyond the last song has none.
     scored = model.transform(new).where(~F.isnan("prediction"))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "place"))
