@@ -194,6 +194,8 @@ DELIMITED_OPTIONS = {
 }
 
 
+DELIMITED_FILE_ROWS = 100_000
+
 # What makes a field need quotes: a separator, a quote, a line break or an outer space.
 SPECIAL = r'[|"\r\n]|^ | $'
 
@@ -204,15 +206,16 @@ def _field(column: str) -> Column:
     return F.coalesce(F.when(text.rlike(SPECIAL), quoted).otherwise(text), F.lit(""))
 
 
-def export_delimited(df: DataFrame, path: str) -> None:
+def export_delimited(df: DataFrame, path: str, file_rows: int = DELIMITED_FILE_ROWS) -> None:
     """Pipe-delimited UTF-8 text, each file with a header; quotes are doubled inside quoted fields,
-    and null and empty strings are both written as an empty field."""
+    and null and empty strings are both written as an empty field. A file has at most ``file_rows``
+    rows: fields may hold line breaks, so that each file is read back by one task."""
     doubled = {name: name.replace('"', '""') for name in df.columns}
     header = "|".join(f'"{text}"' if re.search(SPECIAL, name) else text for name, text in doubled.items())
-    # The lower 33 bits of this id count the rows of a task, and each task writes one file.
-    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    # The lower 33 bits of this id count the rows of a task, and a task starts a file every file_rows rows.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) % file_rows == 0
     line = F.concat(F.when(first, header + "\n").otherwise(""), F.concat_ws("|", *map(_field, df.columns)))
-    df.select(line.alias("line")).write.text(path)
+    df.select(line.alias("line")).write.option("maxRecordsPerFile", file_rows).text(path)
 
 
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
