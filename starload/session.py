@@ -62,6 +62,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def store_once(df):
+    """Write ``df`` once as Parquet under the shared folder and return it re-read.
+
+    Like :func:`materialize`, for tables that grow with the plays: compressed columns take a
+    fraction of the space of checkpointed rows, and later steps read only the columns they use.
+    """
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread_small(df):
     """Spread ``df`` round-robin over all cores when it has fewer partitions than cores.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starload.plans import loads
+from starload.plans import analytics, loads
 
 
 def test_delimited_export_is_split_into_files_of_bounded_rows(spark, scratch_dir):
@@ -12,3 +12,13 @@ def test_delimited_export_is_split_into_files_of_bounded_rows(spark, scratch_dir
     back = loads.load_delimited(spark, f"{scratch_dir}/out", rows.schema)
     assert sorted(back.collect()) == sorted(rows.collect())
     assert len(back.inputFiles()) == 3
+
+
+def test_artist_counts_hold_each_play_once(spark):
+    matched = spark.createDataFrame(                        # made up for the test
+        [("A", "Ann", "s1", 1, "paid"), ("A", "Ann", "s1", 1, "free"), ("A", "Ann", "s2", 1, None),
+         ("A", "Ann", "s2", 2, "free"), ("B", "Bo", "s3", 2, "paid"), (None, None, None, 3, "paid")],
+        "artist_id string, name string, song_id string, user_id int, level string")
+    counts = analytics.artist_listener_counts(matched)
+    assert sorted(map(tuple, counts.collect())) == [("A", "Ann", 4, 2, 1, 2), ("B", "Bo", 1, 1, 1, 1)]
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
