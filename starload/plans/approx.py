@@ -8,6 +8,8 @@ merge map-side. The relative standard deviation is set well below the tolerated
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ HLL_RSD = 0.005
 # Rank accuracy of percentile_approx: 1 / 10000 of the group size.
 QUANTILE_ACCURACY = 10000
 
+# Log rows that one task sums up to sessions.
+TASK_ROWS = 500_000
+
 _WS = " \t\n\r\f\u000b"
 
 
@@ -51,10 +56,14 @@ def approx_session_length_quantiles(log: DataFrame) -> DataFrame:
     """Per session level: exact session count and approximate quantiles of plays and minutes.
 
     A session's level is that of its last row by (ts, source_file, line_no); only sessions
-    with at least one play count.
+    with at least one play count. Rows are dealt out by session and file, so that copies of a row
+    meet and most sessions are summed up where they lie; the number of tasks grows with the log.
     """
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, ceil(log.count() / TASK_ROWS))
     rows = (log.where(F.col("sessionId").isNotNull() & F.col("ts").isNotNull())
-            .dropDuplicates(["source_file", "line_no"]))
+            .select("sessionId", "source_file", "line_no", "ts", "page", "level")
+            .repartition(tasks, "sessionId", "source_file")
+            .dropDuplicates(["sessionId", "source_file", "line_no"]))
     sessions = rows.groupBy("sessionId").agg(
         F.count(F.when(F.col("page") == "NextSong", 1)).alias("n_plays"),
         ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("minutes"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starload.plans import analytics, loads
+from starload.plans import analytics, approx, loads
 
 
 def test_delimited_export_is_split_into_files_of_bounded_rows(spark, scratch_dir):
@@ -22,3 +22,14 @@ def test_artist_counts_hold_each_play_once(spark):
     counts = analytics.artist_listener_counts(matched)
     assert sorted(map(tuple, counts.collect())) == [("A", "Ann", 4, 2, 1, 2), ("B", "Bo", 1, 1, 1, 1)]
     assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_session_quantiles_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(approx, "TASK_ROWS", 10)
+    log = spark.range(300).select(                          # made up for the test; every row comes twice
+        (F.col("id") % 50).cast("int").alias("sessionId"), F.lit("f").alias("source_file"),
+        (F.col("id") % 150).cast("int").alias("line_no"), (F.col("id") % 150 * 60000).alias("ts"),
+        F.lit("NextSong").alias("page"), F.lit("free").alias("level"))
+    found = approx.approx_session_length_quantiles(log)
+    assert found.first()[:4] == ("free", 50, 3.0, 3.0)
+    assert "hashpartitioning(sessionId" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 30)" in plan
