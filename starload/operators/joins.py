@@ -37,15 +37,16 @@ def row_bytes(df: DataFrame) -> Column:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+                       max_bytes: int = BROADCAST_MAX_BYTES, written: bool = False) -> DataFrame:
     """``df``, written once to the checkpoint folder, marked for broadcast if it is small.
 
     The side is computed once and then measured; when it holds at most ``max_rows`` rows and
     ``max_bytes`` bytes, the join ships it to every task and the large side is joined where it
     lies, with no shuffle, so no hot key can overload a task. Above that Spark keeps its own
-    choice: a shuffled join with adaptive skew handling.
+    choice: a shuffled join with adaptive skew handling. A side that is ``written`` already is
+    only measured.
     """
-    side = materialize(df)
+    side = df if written else materialize(df)
     size = side.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(side)).alias("bytes")).first()
     small = size.rows <= max_rows and (size.bytes or 0) <= max_bytes
     return F.broadcast(side) if small else side

@@ -23,23 +23,25 @@ deliveries that no group has recorded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ids import parse_user_id
 from ..functions.text import clean, sanitize
 from ..functions.timeparts import epoch_ms_to_timestamp
 from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
 from ..operators.writes import new_keys, time_bounds
 from ..schemas import ARTISTS, DELIVERIES, SONGPLAYS, SONGS, STAR_TABLES, USERS
-from ..session import materialize
+from ..session import store_once
 from ..sources.warehouse import TableStore
 from . import star
 
 DELIVERY_KEY = ("arrived_at", "arrival_id")
 DELIVERY_COLUMNS = ("arrival_id", "source_file", "arrived_at")
 INCREMENTAL_TABLES = (*STAR_TABLES, "deliveries")
+# What the star tables take from a play; other columns and events are not carried along.
+PLAY_COLUMNS = ("source_file", "line_no", "page", "ts", "userId", "song", "length", "artist", "level", "sessionId",
+                "location", "userAgent", "firstName", "lastName", "gender")
 
 
 def incremental_store(spark, root: str) -> TableStore:
@@ -71,11 +73,8 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     (arrival_id, source_file, arrived_at). Returns the commit id written per table.
     """
     loaded_files = store.read("deliveries").select("source_file").distinct()
-    # The group's rows feed several tables: write them once to the checkpoint folder.
-    srows = materialize(_first_delivery_rows(song_rows.withColumn("dkey", _dkey()),
-                                             loaded_files))
-    lrows = materialize(_first_delivery_rows(log_rows.withColumn("dkey", _dkey()),
-                                             loaded_files))
+    srows = store_once(_first_delivery_rows(song_rows.withColumn("dkey", _dkey()), loaded_files))
+    lrows = _first_delivery_rows(star.plays(log_rows).select(*PLAY_COLUMNS, _dkey().alias("dkey")), loaded_files)
     order = ("dkey", "line_no")
 
     # Catalog: first row per (file, id) by line, length check, then first by delivery.
@@ -84,10 +83,10 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     artists, artists_rejected = star.split_rejected(
         star.checked_artists(srows, within=("source_file",), order=("line_no",), keep=order))
     stored_songs, stored_artists = store.read("songs"), store.read("artists")
-    new_songs = materialize(new_keys(dedup_first(songs, ["song_id"], order), stored_songs,
-                                     ["song_id"]))
-    new_artists = materialize(new_keys(dedup_first(artists, ["artist_id"], order),
-                                       stored_artists, ["artist_id"]))
+    new_songs = store_once(new_keys(dedup_first(songs, ["song_id"], order), stored_songs,
+                                    ["song_id"]))
+    new_artists = store_once(new_keys(dedup_first(artists, ["artist_id"], order),
+                                      stored_artists, ["artist_id"]))
 
     # Catalog candidates with the delivery after which each becomes available (null: before
     # the group).
@@ -97,46 +96,44 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
     all_artists = (stored_artists.select("artist_id", "name", no_key.alias("a_av"))
                    .unionByName(new_artists.select("artist_id", "name",
                                                    F.col("dkey").alias("a_av"))))
-    candidates = broadcast_if_small(
-        all_songs.join(all_artists, "artist_id")
-        .where(F.col("title").isNotNull() & F.col("duration").isNotNull()
-               & F.col("name").isNotNull())
-        .select(F.col("title").alias("c_song"), F.col("duration").alias("c_length"),
-                F.col("name").alias("c_artist"), "song_id", "artist_id",
-                F.greatest("s_av", "a_av").alias("c_av")))
+    match_key = ["p_song", "p_length", "p_artist"]
+    candidates = (all_songs.join(all_artists, "artist_id")
+                  .where(F.col("title").isNotNull() & F.col("duration").isNotNull() & F.col("name").isNotNull())
+                  .select(F.col("title").alias("p_song"), F.col("duration").alias("p_length"),
+                          F.col("name").alias("p_artist"), "song_id", "artist_id",
+                          F.greatest("s_av", "a_av").alias("c_av")))
+    # A song is never chosen once one with a smaller id is available.
+    so_far = F.min("song_id").over(Window.partitionBy(*match_key).orderBy("c_av"))
+    lookup = broadcast_if_small(
+        candidates.withColumn("so_far", so_far).where(F.col("song_id") == F.col("so_far")).groupBy(*match_key)
+        .agg(F.collect_list(F.struct("song_id", "artist_id", "c_av")).alias("options")))
 
     # Plays: first per fact key by (delivery, line), not stored yet, matched as of delivery.
-    keyed = (star.plays(lrows).where(F.col("ts").isNotNull())
-             .withColumn("start_time", epoch_ms_to_timestamp("ts"))
-             .withColumn("user_id", parse_user_id("userId"))
-             .where(F.col("user_id").isNotNull()))
-    first = dedup_first(keyed, ["start_time", "user_id"], order)
-    time_rows = star.dim_time(lrows)
+    # One lookup row holds all songs a play can match, so each play is joined once.
+    keyed = star.keyed_plays(lrows).select("start_time", "user_id", *order, "level", "sessionId", "location",
+                                           "userAgent", "song", "length", "artist")
     # Every fact and time key of the group lies in the time range of its plays.
-    bounds = time_bounds(time_rows, "start_time")
-    fresh = new_keys(first, store.read("songplays", bounds), ["start_time", "user_id"])
-    fp = materialize(fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
+    bounds = time_bounds(lrows.select(epoch_ms_to_timestamp("ts").alias("start_time")), "start_time")
+    fresh = new_keys(dedup_first(keyed, ["start_time", "user_id"], order), store.read("songplays", bounds),
+                     ["start_time", "user_id"])
+    fp = fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
                       F.col("sessionId").alias("session_id"), clean("location").alias("location"),
                       clean("userAgent").alias("user_agent"), sanitize("song").alias("p_song"),
-                      F.col("length").alias("p_length"), sanitize("artist").alias("p_artist")))
-    cond = ((F.col("p_song") == F.col("c_song")) & (F.col("p_length") == F.col("c_length"))
-            & (F.col("p_artist") == F.col("c_artist"))
-            & (F.col("c_av").isNull() | (F.col("c_av") < F.col("dkey"))))
-    hits = (fp.select("start_time", "user_id", "dkey", "p_song", "p_length", "p_artist")
-            .join(candidates, cond)
-            .groupBy("start_time", "user_id")
-            .agg(F.min(F.struct("song_id", "artist_id")).alias("m")))
-    fact = (fp.join(hits, ["start_time", "user_id"], "left")
-            .select("start_time", "user_id", "level", F.col("m.song_id").alias("song_id"),
-                    F.col("m.artist_id").alias("artist_id"), "session_id", "location",
-                    "user_agent"))
+                      F.col("length").alias("p_length"), sanitize("artist").alias("p_artist"))
+    available = F.filter("options", lambda o: o.c_av.isNull() | (o.c_av < F.col("dkey")))
+    best = F.array_min(F.transform(available, lambda o: F.struct(o.song_id.alias("song_id"), o.artist_id.alias("artist_id"))))
+    fact = store_once(fp.join(lookup, match_key, "left").withColumn("m", best)
+                      .select("start_time", "user_id", "level", F.col("m.song_id").alias("song_id"),
+                              F.col("m.artist_id").alias("artist_id"), "session_id", "location",
+                              "user_agent", "dkey"))
 
+    time_rows = star.dim_time(lrows)
     time_rows = new_keys(time_rows, store.read("time", bounds), ["start_time"])
     users = new_keys(star.dim_users(lrows, "first", order=order), store.read("users"),
                      ["user_id"])
 
     added = [rows.groupBy(F.col("dkey.arrival_id").alias("arrival_id")).agg(F.count("*").alias(name))
-             for rows, name in ((new_songs, "n_songs_added"), (fp, "n_plays_added"))]
+             for rows, name in ((new_songs, "n_songs_added"), (fact, "n_plays_added"))]
     delivered = (delivered.join(added[0], "arrival_id", "left").join(added[1], "arrival_id", "left")
                  .fillna(0, ["n_songs_added", "n_plays_added"]))
 
@@ -176,9 +173,10 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     a later run. ``max_batches`` stops after that many groups
     (a bounded run); calling again continues. Returns the number of groups applied.
 
-    The feed rows of all remaining deliveries are tagged with their delivery and group in
+    The feed rows of the deliveries to load are tagged with their delivery and group in
     one pass and written once, partitioned by group, under the store's staging folder; each
-    group then reads only its own partition instead of scanning both feeds again.
+    group then reads only its own partition instead of scanning both feeds again. Log files are
+    few and large: their deliveries are sent to the plays, which stay where they lie.
     """
     missing = [t for t in INCREMENTAL_TABLES if not store.exists(t)]
     if missing:
@@ -192,23 +190,23 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
         group = group + (micros >= F.lit(cut)).cast("int")
     tagged = arrivals.withColumn("grp", group)
     staging = store.new_staging_dir()
-    tags = tagged.select("source_file", "arrival_id", "arrived_at", "grp")
     staged = {}
 
     def stage(name: str, df: DataFrame) -> None:
         df.write.partitionBy("grp").parquet(f"{staging}/{name}")
         staged[name] = store.spark.read.schema(df.schema).parquet(f"{staging}/{name}")
 
+    log_files = store_once(log.select("source_file").distinct())
+    found = song_feed.select("source_file").union(log_files).distinct()
+    stage("deliveries", tagged.join(found, "source_file", "left_semi"))
+    groups = [r.grp for r in staged["deliveries"].select("grp").distinct().orderBy("grp").collect()][:max_batches]
+    tags = staged["deliveries"].where(F.col("grp").isin(groups)).select("source_file", "arrival_id", "arrived_at", "grp")
     stage("songs", song_feed.join(tags, "source_file"))
-    stage("log", log.join(tags, "source_file"))
-    found = staged["songs"].select("arrival_id").union(staged["log"].select("arrival_id")).distinct()
-    stage("deliveries", tagged.join(found, "arrival_id"))
-    groups = [r.grp for r in staged["deliveries"].select("grp").distinct().orderBy("grp").collect()]
+    stage("log", star.plays(log).select(*PLAY_COLUMNS)
+          .join(broadcast_if_small(tags.join(log_files, "source_file", "left_semi")), "source_file"))
     applied = 0
     try:
         for g in groups:
-            if max_batches is not None and applied >= max_batches:
-                break
             part = {name: df.where(F.col("grp") == g).drop("grp") for name, df in staged.items()}
             apply_rows(store, part["songs"], part["log"], part["deliveries"],
                        note=f"delivery group {g} of {staging}")
