@@ -13,7 +13,7 @@ from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
 from ..operators.writes import time_bounds
 from ..schemas import LISTEN_LOG, STAR_TABLES, TableSpec
-from ..session import materialize, new_run_dir
+from ..session import new_run_dir, store_once
 from ..sources.warehouse import TableStore
 from . import loads, star
 from .feeds import Feeds
@@ -33,18 +33,20 @@ def repair_unmatched_plays(store: TableStore, log: DataFrame) -> DataFrame:
     a second run finds none, and plays that still match nothing keep their nulls.
     """
     key = ["start_time", "user_id"]
-    unmatched = materialize(store.read("songplays").where("song_id IS NULL").select(*key))
+    unmatched = store_once(store.read("songplays").where("song_id IS NULL").select(*key))
     first, last = time_bounds(unmatched, "start_time")
     if first is None:
         return store.spark.createDataFrame([], REPAIRED)
-    delivered = (store.read("deliveries").groupBy("source_file")
+    # Log files are few; those of the catalog, one for every song, have no plays.
+    delivered = (store.read("deliveries").join(log.select("source_file").distinct(), "source_file", "left_semi")
+                 .groupBy("source_file")
                  .agg(F.min(F.struct(*DELIVERY_KEY)).alias("delivery")))
     plays = (star.keyed_plays(log).where(F.col("start_time").between(first, last))
              .select("source_file", "line_no", *key, "song", "length", "artist")
              .join(broadcast_if_small(delivered), "source_file")
-             .join(broadcast_if_small(unmatched), key, "left_semi"))
+             .join(broadcast_if_small(unmatched, written=True), key, "left_semi"))
     lookup = star.catalog_lookup(store.read("songs"), store.read("artists"))
-    repaired = materialize(
+    repaired = store_once(
         dedup_first(plays, key, ["delivery", "line_no"])
         .select(*key, sanitize("song").alias("title"), F.col("length").alias("duration"), sanitize("artist").alias("name"))
         .join(broadcast_if_small(lookup), ["title", "duration", "name"])
@@ -52,7 +54,7 @@ def repair_unmatched_plays(store: TableStore, log: DataFrame) -> DataFrame:
     parts = store.parts_with("songplays", repaired.select(*key))
     if parts:
         ids = repaired.select(*key, F.col("song_id").alias("new_song"), F.col("artist_id").alias("new_artist"))
-        rows = store.read_parts("songplays", parts).join(broadcast_if_small(ids), key, "left")
+        rows = store.read_parts("songplays", parts).join(broadcast_if_small(ids, written=True), key, "left")
         rows = rows.withColumn("artist_id", F.when(F.col("new_song").isNotNull(), F.col("new_artist")).otherwise(F.col("artist_id")))
         store.rewrite_parts("songplays", parts, rows.withColumn("song_id", F.coalesce("song_id", "new_song")),
                             FILE_ROWS, note="repair unmatched plays")
