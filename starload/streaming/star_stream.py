@@ -12,12 +12,13 @@ skipped rather than applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.incremental import apply_rows
 from ..schemas import SONG_FEED
-from ..session import materialize
+from ..session import store_once
 from ..sources.warehouse import TableStore
 
 _SONG_ROWS = T.StructType([*SONG_FEED.fields, T.StructField("arrival_id", T.LongType()),
@@ -33,7 +34,7 @@ def log_to_star_query(store: TableStore, deliveries_stream: DataFrame, checkpoin
         note = f"stream batch {batch_id}"
         if store.has_note(note):
             return
-        rows = materialize(batch)
+        rows = store_once(batch)
         delivered = rows.select("arrival_id", "source_file", "arrived_at").distinct()
         no_songs = spark.createDataFrame([], _SONG_ROWS)
         apply_rows(store, no_songs, rows, delivered, note)
@@ -47,8 +48,8 @@ def log_to_star_query(store: TableStore, deliveries_stream: DataFrame, checkpoin
 def delivered_rows(spark: SparkSession, listing_dir: str, log: DataFrame) -> DataFrame:
     """A stream of log rows, one micro-batch per file of the delivery listing.
 
-    Only the small listing is streamed; the rows of its log files are joined from ``log``.
+    Only the small listing is streamed. It is sent to the rows of ``log``, which stay where they lie.
     """
     listing = (spark.readStream.schema("arrival_id long, source_file string, arrived_at timestamp")
                .option("maxFilesPerTrigger", 1).parquet(listing_dir))
-    return listing.join(log, "source_file").select(*log.columns, "arrival_id", "arrived_at")
+    return F.broadcast(listing).join(log, "source_file").select(*log.columns, "arrival_id", "arrived_at")
