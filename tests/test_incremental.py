@@ -155,3 +155,21 @@ def test_restart_resumes_without_loss_or_repeat(spark, scratch_dir):
     assert counts["users"] == (len(users), len(users))
     assert resumed.read("deliveries").count() == len(d)
     assert os.listdir(f"{root}/_staging") == []
+
+
+def test_bounded_run_stages_only_the_plays_it_loads(spark, scratch_dir):
+    store, staged = incremental_store(spark, scratch_dir), {}
+    drop = store.drop_staging_dir
+
+    def look_and_drop(path):
+        rows = spark.read.parquet(f"{path}/log")
+        staged.update(columns=rows.columns, files=[r.source_file for r in rows.collect()])
+        drop(path)
+
+    store.drop_staging_dir = look_and_drop
+    files = [f"log_data/{n}.json" for n in range(4)]
+    listing = arrivals(spark, *[{"arrival_id": n, "source_file": f, "feed": "log", "n_lines": 1, "size_bytes": 1,
+                                 "arrived_at": dt.datetime(2024, 1, 1 + n)} for n, f in enumerate(files)])
+    log = listen_log(spark, *[{"source_file": f, "ts": 1704067200000 + n} for n, f in enumerate(files)])
+    assert load_deliveries(store, listing, song_feed(spark, {}), log, n_batches=2, max_batches=1) == 1
+    assert staged["files"] == files[:1] and "auth" not in staged["columns"]
