@@ -32,13 +32,14 @@ from ..operators.dedup import dedup_first
 from ..operators.joins import broadcast_if_small
 from ..operators.writes import new_keys, time_bounds
 from ..schemas import ARTISTS, DELIVERIES, SONGPLAYS, SONGS, STAR_TABLES, USERS
-from ..session import store_once
+from ..session import open_writers, store_once
 from ..sources.warehouse import TableStore
 from . import star
 
 DELIVERY_KEY = ("arrived_at", "arrival_id")
 DELIVERY_COLUMNS = ("arrival_id", "source_file", "arrived_at")
 INCREMENTAL_TABLES = (*STAR_TABLES, "deliveries")
+GROUPS_OPEN = 16    # groups whose files a task writes at once; with more, it sorts its rows by group
 # What the star tables take from a play; other columns and events are not carried along.
 PLAY_COLUMNS = ("source_file", "line_no", "page", "ts", "userId", "song", "length", "artist", "level", "sessionId",
                 "location", "userAgent", "firstName", "lastName", "gender")
@@ -193,7 +194,8 @@ def load_deliveries(store: TableStore, file_arrivals: DataFrame, song_feed: Data
     staged = {}
 
     def stage(name: str, df: DataFrame) -> None:
-        df.write.partitionBy("grp").parquet(f"{staging}/{name}")
+        with open_writers(store.spark, GROUPS_OPEN):
+            df.write.partitionBy("grp").parquet(f"{staging}/{name}")
         staged[name] = store.spark.read.schema(df.schema).parquet(f"{staging}/{name}")
 
     log_files = store_once(log.select("source_file").distinct())

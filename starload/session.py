@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,21 @@ def store_once(df):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def open_writers(spark: SparkSession, files: int):
+    """Within this block, a task writes up to ``files`` partition folders at once.
+
+    Otherwise Spark sorts all rows of a task by folder first, which spills when they are many.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def spread_small(df):
     """Spread ``df`` round-robin over all cores when it has fewer partitions than cores.
 

@@ -15,6 +15,7 @@ import re
 import pytest
 
 from starload.plans.incremental import incremental_store, load_deliveries, table_key_counts
+from starload.session import open_writers
 from tests.feeds import LOG_DEFAULTS, SONG_DEFAULTS, arrivals, listen_log, song_feed
 
 SAFE = "a|abbr|acronym|b|blockquote|code|em|i|li|ol|strong|ul"
@@ -173,3 +174,13 @@ def test_bounded_run_stages_only_the_plays_it_loads(spark, scratch_dir):
     log = listen_log(spark, *[{"source_file": f, "ts": 1704067200000 + n} for n, f in enumerate(files)])
     assert load_deliveries(store, listing, song_feed(spark, {}), log, n_batches=2, max_batches=1) == 1
     assert staged["files"] == files[:1] and "auth" not in staged["columns"]
+
+
+def test_partition_folders_are_written_without_a_sort_only_where_asked(spark, scratch_dir):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with open_writers(spark, 4):
+        assert spark.conf.get(name) == "4"
+        spark.range(100).selectExpr("id", "id % 7 AS grp").write.partitionBy("grp").parquet(f"{scratch_dir}/out")
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(f"{scratch_dir}/out").where("grp = id % 7").count() == 100
