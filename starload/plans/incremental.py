@@ -65,6 +65,19 @@ def _first_delivery_rows(rows: DataFrame, loaded_files: DataFrame) -> DataFrame:
             .where(F.col("dkey") == F.col("_first")).drop("_first"))
 
 
+def _new_plays(keyed: DataFrame, stored: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The first play by ``order`` of every fact key that is not stored.
+
+    Only keys are counted over all plays. Those that come once stay where they lie, with all
+    their text; the others, mostly few, are sorted.
+    """
+    key = ["start_time", "user_id"]
+    several = broadcast_if_small(keyed.select(*key).unionAll(stored.select(*key)).groupBy(*key)
+                                 .agg(F.count("*").alias("n")).where("n > 1").select(*key))
+    first = dedup_first(keyed.join(several, key, "left_semi"), key, order)
+    return keyed.join(several, key, "left_anti").unionByName(new_keys(first, stored, key))
+
+
 def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
                delivered: DataFrame, note: str) -> dict[str, str]:
     """Apply one group of deliveries to the store in one commit.
@@ -115,8 +128,7 @@ def apply_rows(store: TableStore, song_rows: DataFrame, log_rows: DataFrame,
                                            "userAgent", "song", "length", "artist")
     # Every fact and time key of the group lies in the time range of its plays.
     bounds = time_bounds(lrows.select(epoch_ms_to_timestamp("ts").alias("start_time")), "start_time")
-    fresh = new_keys(dedup_first(keyed, ["start_time", "user_id"], order), store.read("songplays", bounds),
-                     ["start_time", "user_id"])
+    fresh = _new_plays(keyed, store.read("songplays", bounds), order)
     fp = fresh.select("start_time", "user_id", "dkey", clean("level").alias("level"),
                       F.col("sessionId").alias("session_id"), clean("location").alias("location"),
                       clean("userAgent").alias("user_agent"), sanitize("song").alias("p_song"),

@@ -14,7 +14,9 @@ import re
 
 import pytest
 
-from starload.plans.incremental import incremental_store, load_deliveries, table_key_counts
+from pyspark.sql import functions as F
+
+from starload.plans.incremental import _new_plays, incremental_store, load_deliveries, table_key_counts
 from starload.session import open_writers
 from tests.feeds import LOG_DEFAULTS, SONG_DEFAULTS, arrivals, listen_log, song_feed
 
@@ -176,6 +178,18 @@ def test_bounded_run_stages_only_the_plays_it_loads(spark, scratch_dir):
     assert staged["files"] == files[:1] and "auth" not in staged["columns"]
 
 
+def test_plays_whose_key_comes_once_are_not_shuffled(spark):
+    at = [dt.datetime(2024, 1, 1, 0, n) for n in range(6)]
+    rows = [(at[0], 1, 1, "a"), (at[1], 1, 2, "b"), (at[2], 1, 3, "c"),     # made up for the test
+            (at[3], 1, 4, "d"), (at[1], 1, 1, "first"), (at[4], 1, 5, "e"), (at[5], 1, 6, "copy"), (at[5], 1, 6, "copy")]
+    schema = "start_time timestamp_ntz, user_id int, line_no int, location string"
+    plays = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), schema)
+    stored = spark.createDataFrame([(at[0], 1), (at[0], 2)], "start_time timestamp_ntz, user_id int")
+    found = _new_plays(plays, stored, ("line_no",)).select("location", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.location for r in found) == ["c", "copy", "d", "e", "first"]
+    assert {r.location: r.part for r in found if r.location in "cde"} == {"c": 1, "d": 1, "e": 2}
+
+
 def test_partition_folders_are_written_without_a_sort_only_where_asked(spark, scratch_dir):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
